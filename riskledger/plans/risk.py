@@ -16,14 +16,18 @@ from riskledger.params import DEFAULT_PARAMS, RiskParams
 from riskledger.sources import tables
 
 
-def rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions with a non-null score, inner-joined to their transaction."""
-    p = tables.predictions(spark, data_dir).where(F.col("anomaly_score").isNotNull()).select(
+def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
+    """Scored predictions joined to their transaction, with the rule inputs.
+
+    ``preds``: id, transaction_id, anomaly_score, is_fraud, top_risk_factors,
+    created_at. ``tx``: one row per id with vendor_id, department,
+    transaction_amount.
+    """
+    p = preds.where(F.col("anomaly_score").isNotNull()).select(
         F.col("id").alias("prediction_id"), "transaction_id", "anomaly_score", "is_fraud",
         "top_risk_factors", "created_at")
-    tx = tables.transactions(spark, data_dir).select(
-        F.col("id").alias("tx_id"), "vendor_id", "department", "transaction_amount")
-    joined = p.join(tx, p.transaction_id == tx.tx_id, "inner").drop("tx_id")
+    t = tx.select(F.col("id").alias("tx_id"), "vendor_id", "department", "transaction_amount")
+    joined = p.join(t, p.transaction_id == t.tx_id, "inner").drop("tx_id")
     return joined.withColumns({
         "s": F.col("anomaly_score"),
         "amount": F.coalesce(F.col("transaction_amount"), F.lit(0.0)),
@@ -32,6 +36,11 @@ def rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions with a non-null score, inner-joined to their transaction."""
+    return rule_inputs_from(tables.predictions(spark, data_dir), tables.transactions(spark, data_dir))
+
+
 def evaluated_rules(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Rule inputs with the stored profile and r1..r10."""
     inputs = V.attach_profiles(rule_inputs(spark, data_dir), tables.vendor_profiles(spark, data_dir))
@@ -221,21 +230,25 @@ FROM w
 """
 
 
-def generated_alerts(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+def generated_alerts_from(inputs: DataFrame, profiles: DataFrame,
+                          params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Rule outcomes with the vendor state each transaction saw, for every scored prediction.
 
     A first-seen vendor gets the auto-created profile; r9 counts the stored
     alerts plus the alerts this run raised earlier for the same vendor.
     """
-    inputs = V.with_auto_profile(
-        V.attach_profiles(rule_inputs(spark, data_dir), tables.vendor_profiles(spark, data_dir)), params)
-    raised = inputs.withColumn("raise", rules.raises_alert(params))
+    staged = V.with_auto_profile(V.attach_profiles(inputs, profiles), params)
+    raised = staged.withColumn("raise", rules.raises_alert(params))
     scanned = V.running_vendor_counts(raised, {"alerts_before": F.col("raise").cast("bigint")})
     hist = F.coalesce(F.col("p_alerts"), F.lit(0)) + F.coalesce(F.col("alerts_before"), F.lit(0))
     flagged = rules.add_rule_flags(scanned, params, alerts_col=F.when(F.col("p_alerts").isNotNull(), hist))
     return rules.add_assessment(flagged)
 
 
+def generated_alerts(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    return generated_alerts_from(rule_inputs(spark, data_dir), tables.vendor_profiles(spark, data_dir), params)
+
+
 def alert_generation(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """An OPEN alert for every HIGH or CRITICAL rule outcome."""
     out = generated_alerts(spark, data_dir, params).where(F.col("raises_alert"))

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions import bands
+from riskledger.operators import attribution as AT
 from riskledger.operators import forest as RF
 from riskledger.operators import iforest as IF
 from riskledger.operators import metrics as M
-from riskledger.operators.scaler import ScalerStats, apply_scaler, fit_scaler, fit_scaler_frame
+from riskledger.operators import sampling
+from riskledger.operators.scaler import apply_scaler, fit_scaler, fit_scaler_frame
 from riskledger.operators.split import stratified_split as split_rows
 from riskledger.params import MODEL_FEATURES, SEED
-from riskledger.session import work_dir
+from riskledger.session import shuffle_partitions, work_dir
 from riskledger.sources import card, sinks, tables
 
 TEST_SHARE = 0.2
@@ -277,6 +279,25 @@ def score_card_upload(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out
 
 
+def feature_attribution(spark: SparkSession, data_dir: str, sample_size: int = 300, seed: int = SEED,
+                        top: int = 10) -> DataFrame:
+    """Global explanation: mean absolute TreeSHAP attribution over a seeded sample of test rows.
+
+    The sample is spread over the cluster and each task attributes its rows
+    against the broadcast trees; only the 32 per-feature means come back.
+    """
+    run = training_run(spark, data_dir)
+    sample = sampling.seeded_sample(run.test, "line_no", sample_size, seed)
+    scaled = apply_scaler(sample, run.bundle.scaler).repartition(shuffle_partitions(spark), "line_no")
+    trees = AT.forest_trees(spark, f"{run.path}/forest")
+    attr = AT.attributions(scaled, trees, run.bundle.features, "line_no")
+    means = {r["feature"]: (r["position"], r["mean_abs_attribution"])
+             for r in AT.mean_abs_attribution(attr, run.bundle.features).collect()}
+    order = sorted(means, key=lambda f: (-(means[f][1] or 0.0), -means[f][0]))[:top]
+    return spark.createDataFrame([(i + 1, f, float(means[f][1] or 0.0)) for i, f in enumerate(order)],
+                                 "rank int, feature string, mean_abs_attribution double")
+
+
 # ---------------------------------------------------------------- full run
 
 
