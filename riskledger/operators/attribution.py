@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.session import ship_package
+
 
 @dataclass
 class Tree:
@@ -174,6 +176,7 @@ def attributions(df: DataFrame, trees: list[Tree], features: list[str], key: str
     Runs in ``mapInPandas``: the trees are broadcast, rows stay where they are.
     """
     spark = df.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(trees)
     nf = len(features)
     schema = f"{key} long, value double, expected double, " + ", ".join(f"phi_{i} double" for i in range(nf))

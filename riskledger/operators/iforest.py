@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from riskledger.session import ship_package
+
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left int, right int, size long, depth int")
 EULER = 0.5772156649015329
 
@@ -119,6 +121,7 @@ def sample_trees(df: DataFrame, key: str, n_trees: int, psi: int, seed: int) ->
 
 def fit(train: DataFrame, features: list[str], key: str, n_trees: int = 100, max_samples: int = 256,
         contamination: float = 0.002, seed: int = 42) -> IsolationForestModel:
+    ship_package(train.sparkSession)
     n = train.count()
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
@@ -135,6 +138,7 @@ def fit(train: DataFrame, features: list[str], key: str, n_trees: int = 100, max
 def score(df: DataFrame, model: IsolationForestModel, features: list[str], out_col: str = "if_score") -> DataFrame:
     """Append the normalised isolation score s in (0, 1] (higher is more anomalous)."""
     spark = df.sparkSession
+    ship_package(spark)
     feat, thr, left, right, leaf_len = model.arrays()
     bc = spark.sparkContext.broadcast((feat, thr, left, right, leaf_len, float(average_path_length(model.psi))))
 

@@ -26,14 +26,17 @@ def _col(c: Column | str) -> Column:
 
 def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 measures: dict[str, Column], *, inclusive: bool = False,
-                num_partitions: int | None = None) -> DataFrame:
-    """Append, per measure, its sum over the rows of the same key that come
-    before the row in ``order`` (``inclusive`` adds the row itself).
+                num_partitions: int | None = None, how: str = "sum") -> DataFrame:
+    """Append, per measure, its sum (or ``how="max"``: maximum) over the rows
+    of the same key that come before the row in ``order`` (``inclusive``
+    adds the row itself).
 
     ``order`` must be a total order within a key (end it with a unique
-    column). Keys must be non-null. Measures are summed as given (cast them
-    to bigint or double first).
+    column). Keys must be non-null. Sums of no rows are 0; maxima of no
+    rows are null. Cast measures to bigint or double first.
     """
+    agg = F.sum if how == "sum" else F.max
+    empty = (lambda dt: F.lit(0).cast(dt)) if how == "sum" else (lambda dt: F.lit(None).cast(dt))
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     names = list(measures)
@@ -44,22 +47,25 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*[_col(o) for o in order])
                .rowsBetween(Window.unboundedPreceding, frame_end))
+    dtype = {m: staged.schema[f"_rl_m_{m}"].dataType for m in names}
     local = ranged.withColumns({
-        f"_rl_l_{m}": F.coalesce(F.sum(f"_rl_m_{m}").over(local_w), F.lit(0).cast(staged.schema[f"_rl_m_{m}"].dataType))
-        for m in names
+        f"_rl_l_{m}": F.coalesce(agg(f"_rl_m_{m}").over(local_w), empty(dtype[m])) for m in names
     })
 
-    segments = ranged.groupBy(_PID, *keys).agg(*[F.sum(f"_rl_m_{m}").alias(f"_rl_t_{m}") for m in names])
+    segments = ranged.groupBy(_PID, *keys).agg(*[agg(f"_rl_m_{m}").alias(f"_rl_t_{m}") for m in names])
     carry_w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = segments.select(
         _PID, *keys,
-        *[F.coalesce(F.sum(f"_rl_t_{m}").over(carry_w), F.lit(0).cast(staged.schema[f"_rl_m_{m}"].dataType)).alias(f"_rl_c_{m}")
-          for m in names])
+        *[F.coalesce(agg(f"_rl_t_{m}").over(carry_w), empty(dtype[m])).alias(f"_rl_c_{m}") for m in names])
     if not keys:
         # at most one row per range partition: a proven size bound
         carry = F.broadcast(carry)
     joined = local.join(carry, on=[_PID, *keys], how="inner")
-    out = joined.withColumns({m: F.col(f"_rl_l_{m}") + F.col(f"_rl_c_{m}") for m in names})
+    if how == "sum":
+        combined = {m: F.col(f"_rl_l_{m}") + F.col(f"_rl_c_{m}") for m in names}
+    else:
+        combined = {m: F.greatest(f"_rl_l_{m}", f"_rl_c_{m}") for m in names}
+    out = joined.withColumns(combined)
     drop = [_PID] + [f"_rl_{p}_{m}" for m in names for p in ("m", "l", "c")]
     return out.drop(*drop)
 

@@ -89,25 +89,25 @@ RISK_RULE_FLAGS_SQL = RULE_FLAGS_CTE + """
 SELECT prediction_id, r1, r2, r3, r4, r5, r6, r7, r8_high, r8_medium, r9, r10 FROM flags
 """
 
-_LEVEL_SQL = """CASE WHEN r1 OR r6 THEN 'CRITICAL' WHEN r2 OR r3 OR r7 OR r8_high THEN 'HIGH'
+LEVEL_SQL = """CASE WHEN r1 OR r6 THEN 'CRITICAL' WHEN r2 OR r3 OR r7 OR r8_high THEN 'HIGH'
        WHEN r4 OR r5 OR r8_medium OR r9 OR r10 THEN 'MEDIUM' ELSE 'LOW' END"""
 
-_NAMES_SQL = "list_filter([" + ", ".join(
+NAMES_SQL = "list_filter([" + ", ".join(
     f"CASE WHEN {r} THEN '{rules.RULE_NAMES[r]}' END" for r in rules.RULES) + "], lambda x: x IS NOT NULL)"
 
-_ACTIONS_SQL = "list_filter([" + ", ".join(
+ACTIONS_SQL = "list_filter([" + ", ".join(
     f"CASE WHEN {r} THEN '{rules.RULE_ACTIONS[r]}' END" for r in rules.RULES) + "], lambda x: x IS NOT NULL)"
 
 RISK_ASSESSMENT_SQL = RULE_FLAGS_CTE + f"""
-SELECT prediction_id, {_LEVEL_SQL} AS risk_level, {_NAMES_SQL} AS rules_triggered,
-       {_LEVEL_SQL} IN ('HIGH', 'CRITICAL') AS raises_alert
+SELECT prediction_id, {LEVEL_SQL} AS risk_level, {NAMES_SQL} AS rules_triggered,
+       {LEVEL_SQL} IN ('HIGH', 'CRITICAL') AS raises_alert
 FROM flags
 """
 
 RISK_MITIGATION_SQL = RULE_FLAGS_CTE + f"""
 SELECT prediction_id,
-       CASE WHEN len({_ACTIONS_SQL}) = 0 THEN '{rules.NO_ACTION}'
-            ELSE array_to_string({_ACTIONS_SQL}, ' | ') END AS mitigation_action
+       CASE WHEN len({ACTIONS_SQL}) = 0 THEN '{rules.NO_ACTION}'
+            ELSE array_to_string({ACTIONS_SQL}, ' | ') END AS mitigation_action
 FROM flags
 """
 
@@ -383,9 +383,9 @@ f1 AS (SELECT prediction_id, created_at,
   coalesce(hist >= 3, false) AS r9, s FROM w),
 flags AS (SELECT *, NOT (r1 OR r2 OR r3 OR r4 OR r5 OR r6 OR r7 OR r8_high OR r8_medium OR r9) AND s >= 0.5 AS r10
           FROM f1)
-SELECT prediction_id, {_LEVEL_SQL} AS risk_level, 'OPEN' AS status, {_NAMES_SQL} AS rules_triggered,
-       CASE WHEN len({_ACTIONS_SQL}) = 0 THEN '{rules.NO_ACTION}'
-            ELSE array_to_string({_ACTIONS_SQL}, ' | ') END AS mitigation_action,
+SELECT prediction_id, {LEVEL_SQL} AS risk_level, 'OPEN' AS status, {NAMES_SQL} AS rules_triggered,
+       CASE WHEN len({ACTIONS_SQL}) = 0 THEN '{rules.NO_ACTION}'
+            ELSE array_to_string({ACTIONS_SQL}, ' | ') END AS mitigation_action,
        created_at
-FROM flags WHERE {_LEVEL_SQL} IN ('HIGH', 'CRITICAL')
+FROM flags WHERE {LEVEL_SQL} IN ('HIGH', 'CRITICAL')
 """

@@ -70,3 +70,28 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Jobs that run Python inside tasks (isolation forest, attributions,
+    stateful stream steps) call this once per context; it zips the package
+    on the driver and adds it with ``addPyFile``, which Spark copies to every
+    executor. Where the package is installed on the cluster it is harmless.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_riskledger_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="riskledger-pkg-"), "riskledger.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    sc._riskledger_shipped = True
