@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,12 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     names = list(measures)
     staged = df.withColumns({f"_rl_m_{m}": expr for m, expr in measures.items()})
     sort_cols = [F.col(k) for k in keys] + [_col(o) for o in order]
-    ranged = staged.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    # The partitioned rows feed both the local scan and the per-segment
+    # totals; the two branches prune columns differently, so Spark would
+    # compute (and range-sample) the input twice. Persisting them once
+    # avoids that; lost blocks are recomputed from the deterministic lineage.
+    ranged = (staged.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*[_col(o) for o in order])

@@ -105,7 +105,7 @@ def tolerance_match(spark: SparkSession, data_dir: str, atol: float = 1e-5, rtol
     An equi-join on (amount, time) with the 28 closeness tests as a residual
     predicate: a hash or sort-merge join, never a nested loop.
     """
-    tx = tables.transactions(spark, data_dir).select(
+    tx = tables.transactions(spark, data_dir, ["transaction_amount", "posting_time", "pca_features"]).select(
         "id", "transaction_amount", "posting_time",
         *[c.alias(f"_a_{v}") for v, c in FT.pca_from_map("pca_features").items()])
     cards = tables.card_transactions(spark, data_dir).select("line_no", "Time", "Amount", "Class", *PCA_FEATURES)

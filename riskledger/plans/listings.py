@@ -130,7 +130,7 @@ def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("p_id"), "transaction_id", "anomaly_score",
         F.col("risk_level").alias("prediction_risk_level"))
-    tx = tables.transactions(spark, data_dir).select(
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "department", "transaction_amount"]).select(
         F.col("id").alias("tx_id"), "vendor_id", "department", "transaction_amount")
     j = a.join(p, a.prediction_id == p.p_id, "left")
     j = j.join(tx, j.transaction_id == tx.tx_id, "left")
@@ -153,7 +153,7 @@ def _reported(col: str, default: str) -> Column:
 def prediction_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring response per prediction, absent ERP fields reported with their defaults."""
     p = tables.predictions(spark, data_dir)
-    tx = tables.transactions(spark, data_dir).select(
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "department", "approved_by", "transaction_amount"]).select(
         F.col("id").alias("tx_id"), "vendor_id", "department", "approved_by", "transaction_amount")
     j = p.join(tx, p.transaction_id == tx.tx_id, "inner")
     return j.select(
@@ -187,7 +187,7 @@ def prediction_audit_rows(preds_with_tx: DataFrame) -> DataFrame:
 def audit_events_build(spark: SparkSession, data_dir: str) -> DataFrame:
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("prediction_id"), "transaction_id", "anomaly_score", "is_fraud", "created_at")
-    tx = tables.transactions(spark, data_dir).select(
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "transaction_amount", "submitted_by"]).select(
         F.col("id").alias("tx_id"), "vendor_id", "transaction_amount", "submitted_by")
     return prediction_audit_rows(p.join(tx, p.transaction_id == tx.tx_id, "inner"))
 
@@ -221,7 +221,7 @@ def export_rows(spark: SparkSession, data_dir: str, start: datetime | None = Non
         p = p.where(F.col("created_at") <= F.lit(end))
     p = p.select(F.col("id").alias("prediction_id"), "transaction_id", "anomaly_score", "is_fraud", "risk_level",
                  "alert_message", "model_version", "created_at")
-    tx = tables.transactions(spark, data_dir).select(
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "department", "approved_by", "transaction_amount"]).select(
         F.col("id").alias("tx_id"), "vendor_id", "department", "approved_by", "transaction_amount")
     j = p.join(tx, p.transaction_id == tx.tx_id, "inner").select(*EXPORT_COLUMNS)
     col = sort_by if sort_by in EXPORT_SORTS else "created_at"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions import bands
 from riskledger.operators.ordering import with_positions
-from riskledger.operators.windowing import filter_window, in_window, utc_date
+from riskledger.operators.windowing import filter_window, in_window, utc_date, window_bounds
 from riskledger.sources import tables
 
 WINDOW_SQL = ("created_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' "
@@ -48,7 +48,7 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def kpi_overview(spark: SparkSession, data_dir: str, start: datetime | None = None,
                  end: datetime | None = None) -> DataFrame:
     """Headline figures of a window; each measure windows its own table."""
-    tx = filter_window(tables.transactions(spark, data_dir), "created_at", start, end)
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "transaction_amount"], *window_bounds(start, end))
     preds = filter_window(tables.predictions(spark, data_dir), "created_at", start, end)
     alerts = filter_window(tables.alerts(spark, data_dir), "created_at", start, end)
     tx_agg = tx.agg(
@@ -108,7 +108,7 @@ def risk_distribution(spark: SparkSession, data_dir: str, start: datetime | None
                       end: datetime | None = None) -> DataFrame:
     """Predictions in the window with a transaction, per stored risk level."""
     preds = filter_window(tables.predictions(spark, data_dir), "created_at", start, end)
-    tx = tables.transactions(spark, data_dir).select("id", "transaction_amount")
+    tx = tables.transactions(spark, data_dir, ["transaction_amount"])
     joined = preds.join(tx, preds.transaction_id == tx.id, "inner")
     grouped = joined.groupBy("risk_level").agg(
         F.count(F.lit(1)).alias("count"),
@@ -130,7 +130,7 @@ def risk_distribution_all_predictions(spark: SparkSession, data_dir: str, start:
                                       end: datetime | None = None) -> DataFrame:
     """Every prediction in the window (missing transaction = amount 0), null level merged with UNKNOWN."""
     preds = filter_window(tables.predictions(spark, data_dir), "created_at", start, end)
-    tx = tables.transactions(spark, data_dir).select("id", "transaction_amount")
+    tx = tables.transactions(spark, data_dir, ["transaction_amount"])
     joined = preds.join(tx, preds.transaction_id == tx.id, "left")
     return (joined.groupBy(F.coalesce("risk_level", F.lit("UNKNOWN")).alias("risk_level"))
             .agg(F.count(F.lit(1)).alias("count"),
@@ -158,7 +158,7 @@ def department_metrics(spark: SparkSession, data_dir: str, start: datetime | Non
 
     The null and the empty department stay separate groups, both shown as 'Unknown'.
     """
-    tx = filter_window(tables.transactions(spark, data_dir), "created_at", start, end)
+    tx = tables.transactions(spark, data_dir, ["department", "transaction_amount"], *window_bounds(start, end))
     preds = tables.predictions(spark, data_dir).select("transaction_id", "anomaly_score", "is_fraud")
     joined = tx.join(preds, tx.id == preds.transaction_id, "inner")
     grouped = joined.groupBy("department").agg(
@@ -197,7 +197,7 @@ def latest_predictions(preds: DataFrame) -> DataFrame:
 def department_metrics_latest(spark: SparkSession, data_dir: str, start: datetime | None = None,
                               end: datetime | None = None) -> DataFrame:
     """Each transaction in the window once, with its latest prediction if any."""
-    tx = filter_window(tables.transactions(spark, data_dir), "created_at", start, end)
+    tx = tables.transactions(spark, data_dir, ["department", "transaction_amount"], *window_bounds(start, end))
     latest = latest_predictions(tables.predictions(spark, data_dir))
     joined = tx.join(latest, tx.id == latest.transaction_id, "left")
     return (joined.groupBy(F.coalesce(F.nullif("department", F.lit("")), F.lit("Unknown")).alias("department"))
@@ -261,7 +261,7 @@ FROM predictions WHERE {WINDOW_SQL}
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each application table (transactions counted by distinct id)."""
     parts = [
-        tables.transactions(spark, data_dir).select(F.lit("transactions").alias("table_name")),
+        tables.transactions(spark, data_dir, ["id"]).select(F.lit("transactions").alias("table_name")),
         tables.predictions(spark, data_dir).select(F.lit("predictions").alias("table_name")),
         tables.alerts(spark, data_dir).select(F.lit("alerts").alias("table_name")),
         tables.vendor_profiles(spark, data_dir).select(F.lit("vendors").alias("table_name")),
@@ -291,7 +291,7 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str, start: datetime | Non
                        end: datetime | None = None) -> DataFrame:
     """All-time rows, window rows and the matching KPI, per table, in one scan each."""
     win = in_window("created_at", start, end)
-    tx = tables.transactions(spark, data_dir)
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "created_at"])
     tx_row = tx.agg(
         F.count(F.lit(1)).alias("all_time_rows"),
         F.count_if(win).alias("window_rows"),
@@ -580,7 +580,7 @@ def approx_daily_vendor_count(spark: SparkSession, data_dir: str, rsd: float = 0
     The sketch merges map-side, so a day with billions of rows costs one
     small register array per task instead of a distinct shuffle.
     """
-    tx = tables.transactions(spark, data_dir)
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "created_at"])
     v = F.col("vendor_id")
     key = F.when(v.isNotNull() & (v != ""), F.lower(v))
     return (tx.groupBy(utc_date("created_at").alias("date"))

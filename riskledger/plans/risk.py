@@ -38,7 +38,12 @@ def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
 
 def rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions with a non-null score, inner-joined to their transaction."""
-    return rule_inputs_from(tables.predictions(spark, data_dir), tables.transactions(spark, data_dir))
+    return rule_inputs_from(tables.predictions(spark, data_dir), rule_transactions(spark, data_dir))
+
+
+def rule_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction columns the rules read, one row per id."""
+    return tables.transactions(spark, data_dir, ["vendor_id", "department", "transaction_amount"])
 
 
 def evaluated_rules(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -118,7 +123,7 @@ FROM flags
 def transaction_vendor_profile(spark: SparkSession, data_dir: str,
                                params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Each transaction with its vendor's profile, or the profile a new vendor would get."""
-    tx = tables.transactions(spark, data_dir).select("id", "vendor_id").withColumn(
+    tx = tables.transactions(spark, data_dir, ["vendor_id"]).withColumn(
         "vendor_key", V.vendor_key("vendor_id"))
     joined = V.with_auto_profile(V.attach_profiles(tx, tables.vendor_profiles(spark, data_dir)), params)
     return joined.select(
@@ -150,7 +155,7 @@ FROM tx LEFT JOIN prof ON coalesce(tx.vendor_id, '') <> '' AND prof.k = lower(tx
 
 def new_vendor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor keys seen on transactions that no profile holds yet."""
-    tx = tables.transactions(spark, data_dir).select("id", "vendor_id", "created_at").withColumn(
+    tx = tables.transactions(spark, data_dir, ["vendor_id", "created_at"]).withColumn(
         "vendor_key", V.vendor_key("vendor_id")).where(F.col("vendor_key").isNotNull())
     known = tables.vendor_profiles(spark, data_dir).where(F.col("vendor_id").isNotNull()).select(
         F.lower("vendor_id").alias("vendor_key"))
@@ -322,7 +327,7 @@ def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams
     """Vendor profiles after folding in every prediction and its alerts."""
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("prediction_id"), "transaction_id", "is_fraud", "created_at")
-    tx = tables.transactions(spark, data_dir).select(F.col("id").alias("tx_id"), "vendor_id")
+    tx = tables.transactions(spark, data_dir, ["vendor_id"]).select(F.col("id").alias("tx_id"), "vendor_id")
     preds_with_tx = p.join(tx, p.transaction_id == tx.tx_id, "inner").drop("tx_id")
     stats = vendor_batch_stats(preds_with_tx, tables.alerts(spark, data_dir))
     return merge_vendor_stats(tables.vendor_profiles(spark, data_dir), stats, params)

@@ -11,6 +11,7 @@ trained again, and a run is kept in memory per session.
 from __future__ import annotations
 
 import hashlib
+import math
 import json
 import os
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from riskledger.operators import sampling
 from riskledger.operators.scaler import apply_scaler, fit_scaler, fit_scaler_frame
 from riskledger.operators.split import stratified_split as split_rows
 from riskledger.params import MODEL_FEATURES, SEED
-from riskledger.session import shuffle_partitions, work_dir
+from riskledger.session import work_dir
 from riskledger.sources import card, sinks, tables
 
 TEST_SHARE = 0.2
@@ -55,6 +56,18 @@ class TrainingRun:
         out = self.bundle.score(df, "score")
         return out.withColumn("predicted", (F.col("score") > F.lit(self.bundle.threshold)).cast("int"))
 
+    def scored_test(self) -> DataFrame:
+        """Test rows with the forest's score and flag (computed once per run)."""
+        if getattr(self, "_scored_test", None) is None:
+            self._scored_test = self.scored(self.test).persist()
+        return self._scored_test
+
+    def if_scored_test(self) -> DataFrame:
+        """Test rows with the isolation forest's anomaly score and flag (computed once per run)."""
+        if getattr(self, "_if_scored_test", None) is None:
+            self._if_scored_test = self.if_scored(self.test).persist()
+        return self._if_scored_test
+
     def if_scored(self, df: DataFrame) -> DataFrame:
         scaled = apply_scaler(df, self.bundle.scaler)
         out = IF.anomaly_scores(scaled, self.iforest, MODEL_FEATURES, "anomaly_score")
@@ -62,12 +75,16 @@ class TrainingRun:
 
 
 _RUNS: dict[tuple, TrainingRun] = {}
+_PREPARED: dict[tuple, DataFrame] = {}
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Valid labelled rows with features and the stratified split."""
-    rows = card.model_frame(tables.card_transactions(spark, data_dir))
-    return split_rows(rows, "is_fraud", "line_no", TEST_SHARE, seed)
+    """Valid labelled rows with features and the stratified split (kept persisted per session)."""
+    key = (spark.sparkContext.applicationId, _fingerprint(data_dir), seed)
+    if key not in _PREPARED:
+        rows = card.model_frame(tables.card_transactions(spark, data_dir))
+        _PREPARED[key] = split_rows(rows, "is_fraud", "line_no", TEST_SHARE, seed).persist()
+    return _PREPARED[key]
 
 
 def _fingerprint(data_dir: str) -> str:
@@ -91,7 +108,7 @@ def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> T
     key = (spark.sparkContext.applicationId, _fingerprint(data_dir))
     if not retrain and key in _RUNS:
         return _RUNS[key]
-    frame = prepared_rows(spark, data_dir).persist()
+    frame = prepared_rows(spark, data_dir)
     path = f"{work_dir(spark)}/riskledger/models/{key[1]}"
     bundle = None
     if not retrain:
@@ -172,8 +189,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = training_run(spark, data_dir)
-    return run.scored(run.test)
+    return training_run(spark, data_dir).scored_test()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +217,8 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
-    rf_auc = M.pr_auc(M.pr_curve(run.scored(run.test), "is_fraud", "score"))
-    if_auc = M.pr_auc(M.pr_curve(run.if_scored(run.test), "is_fraud", "anomaly_score"))
+    rf_auc = M.pr_auc(M.pr_curve(run.scored_test(), "is_fraud", "score"))
+    if_auc = M.pr_auc(M.pr_curve(run.if_scored_test(), "is_fraud", "anomaly_score"))
     return (rf_auc.select(F.lit("random_forest").alias("model_name"), F.round("pr_auc", 4).alias("pr_auc"))
             .unionByName(if_auc.select(F.lit("isolation_forest").alias("model_name"),
                                        F.round("pr_auc", 4).alias("pr_auc"))))
@@ -210,7 +226,7 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
-    return run.if_scored(run.test).select("line_no", "is_fraud", "anomaly_score", "flagged")
+    return run.if_scored_test().select("line_no", "is_fraud", "anomaly_score", "flagged")
 
 
 def feature_importances(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -240,7 +256,7 @@ def class_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rows with ERP context, score and flag; flagged rows written as CSV when ``out_dir`` is given."""
     run = training_run(spark, data_dir)
-    scored = run.scored(run.test).withColumns(card.erp_context())
+    scored = run.scored_test().withColumns(card.erp_context())
     report = scored.select("line_no", "vendor_id", "department", "approved_by", "transaction_amount",
                            "is_fraud", F.col("score").alias("anomaly_score"), F.col("predicted").alias("flagged"))
     if out_dir:
@@ -288,7 +304,9 @@ def feature_attribution(spark: SparkSession, data_dir: str, sample_size: int = 3
     """
     run = training_run(spark, data_dir)
     sample = sampling.seeded_sample(run.test, "line_no", sample_size, seed)
-    scaled = apply_scaler(sample, run.bundle.scaler).repartition(shuffle_partitions(spark), "line_no")
+    # each task walks every tree once for all its rows, so fuller tasks are cheaper
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(sample_size / 64)))
+    scaled = apply_scaler(sample, run.bundle.scaler).repartition(tasks, "line_no")
     trees = AT.forest_trees(spark, f"{run.path}/forest")
     attr = AT.attributions(scaled, trees, run.bundle.features, "line_no")
     means = {r["feature"]: (r["position"], r["mean_abs_attribution"])
@@ -302,8 +320,8 @@ def feature_attribution(spark: SparkSession, data_dir: str, sample_size: int = 3
 
 
 def _model_rows(run: TrainingRun) -> DataFrame:
-    rf = run.scored(run.test)
-    iso = run.if_scored(run.test)
+    rf = run.scored_test()
+    iso = run.if_scored_test()
 
     def summary(scored: DataFrame, score_col: str, pred_col: str, name: str) -> DataFrame:
         stats = scored.agg(

@@ -47,6 +47,21 @@ def bad_fields() -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def valid_predicate() -> Column:
+    """True when no field fails (the same checks as ``bad_fields``, as one predicate)."""
+    ok = F.lit(True)
+    for name in CHECKED:
+        c = F.col(name)
+        present = c.isNotNull() & ~F.isnan(c) if name != "Class" else c.isNotNull()
+        if name == "Class":
+            ok = ok & present & c.isin(0, 1)
+        elif name == "Amount":
+            ok = ok & present & (c > -1)
+        else:
+            ok = ok & present
+    return F.coalesce(ok, F.lit(False))
+
+
 def with_validation(df: DataFrame) -> DataFrame:
     """Append ``bad_fields`` and ``valid`` after checking the required columns."""
     require_columns(df)
@@ -54,7 +69,8 @@ def with_validation(df: DataFrame) -> DataFrame:
 
 
 def valid_rows(df: DataFrame) -> DataFrame:
-    return with_validation(df).where(F.col("valid")).drop("bad_fields", "valid")
+    require_columns(df)
+    return df.where(valid_predicate())
 
 
 def quarantined_rows(df: DataFrame) -> DataFrame:

@@ -44,15 +44,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                 start=None, end=None) -> DataFrame:
     """ERP transactions, one row per id.
 
     The feed is at-least-once: rows sharing an id are identical copies, so
-    any one of them stands for the transaction. The dedup is a hash
-    aggregate on id with map-side combine; joins on the id reuse its
-    partitioning.
+    any one of them stands for the transaction. The optional window filter
+    runs before the dedup, so it reaches the Parquet scan. With ``columns``
+    only those are read and the copies collapse with a hash ``distinct``
+    (combined map-side); when the feature map is needed, which cannot be a
+    grouping key, the dedup keeps one row per id instead.
     """
-    return read_table(spark, data_dir, "erp_transactions").dropDuplicates(["id"])
+    df = read_table(spark, data_dir, "erp_transactions")
+    if start is not None or end is not None:
+        from riskledger.operators.windowing import in_window
+
+        df = df.where(in_window("created_at", start, end))
+    if columns is None:
+        return df.dropDuplicates(["id"])
+    cols = list(dict.fromkeys(["id", *columns]))
+    df = df.select(*cols)
+    if "pca_features" in cols:
+        return df.dropDuplicates(["id"])
+    return df.distinct()
 
 
 def distinct_transactions(df: DataFrame) -> DataFrame:
