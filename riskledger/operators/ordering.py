@@ -89,3 +89,22 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """1-based place of each row within its key."""
     return prefix_sums(df, keys, order, {name: F.lit(1).cast("bigint")}, inclusive=True,
                        num_partitions=num_partitions)
+
+
+def number_rows(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """Consecutive 1-based numbers in the order rows are read (file order).
+
+    Must be applied right after a read, before any shuffle: each row's place
+    inside its partition comes from ``monotonically_increasing_id`` (the low
+    33 bits), and the partitions' row counts (one row per partition, a
+    bounded broadcast) give the offsets.
+    """
+    staged = df.withColumn("_rl_mid", F.monotonically_increasing_id()) \
+        .withColumn(_PID, F.shiftright("_rl_mid", 33).cast("int"))
+    counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rl_n"))
+    offsets = counts.select(_PID, (F.sum("_rl_n").over(
+        Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_rl_off"))
+    out = staged.join(F.broadcast(offsets), _PID, "inner")
+    local = F.col("_rl_mid") - F.shiftleft(F.col(_PID).cast("bigint"), 33)
+    return out.withColumn(name, F.coalesce(F.col("_rl_off"), F.lit(0)) + local + 1) \
+        .drop("_rl_mid", _PID, "_rl_off")

@@ -87,6 +87,17 @@ SELECT id, vendor_id, name, reputation_score, is_blacklisted, is_watchlist, hist
 FROM vendor_profiles WHERE lower(vendor_id) = 'v00001'
 """
 
+def alert_by_id(spark: SparkSession, data_dir: str, alert_id: int) -> DataFrame:
+    """One alert by id (a pushed-down equality filter)."""
+    return tables.alerts(spark, data_dir).where(F.col("id") == F.lit(alert_id))
+
+
+def predictions_for_transaction(spark: SparkSession, data_dir: str, transaction_id: int) -> DataFrame:
+    """All stored predictions of one transaction, newest first."""
+    p = tables.predictions(spark, data_dir).where(F.col("transaction_id") == F.lit(transaction_id))
+    return p.orderBy(F.col("created_at").desc(), F.col("id").desc())
+
+
 RANKING_COLUMNS = ("reputation_score", "historical_alerts_count", "total_transactions_count",
                    "historical_fraud_rate", "name", "vendor_id")
 

@@ -28,7 +28,7 @@ from riskledger.operators import sampling
 from riskledger.operators.scaler import apply_scaler, fit_scaler, fit_scaler_frame
 from riskledger.operators.split import stratified_split as split_rows
 from riskledger.params import MODEL_FEATURES, SEED
-from riskledger.session import work_dir
+from riskledger.session import new_run_dir, work_dir
 from riskledger.sources import card, sinks, tables
 
 TEST_SHARE = 0.2
@@ -253,15 +253,21 @@ def class_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.class_score_stats(run.scored(run.frame), "is_fraud", "score", "line_no")
 
 
-def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test rows with ERP context, score and flag; flagged rows written as CSV when ``out_dir`` is given."""
+def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Test rows with ERP context, score and flag.
+
+    With ``write`` the flagged rows go to ``<out_dir>/flagged_transactions``
+    as CSV with a header (``out_dir`` defaults to a fresh folder below the
+    shared working folder).
+    """
     run = training_run(spark, data_dir)
     scored = run.scored_test().withColumns(card.erp_context())
     report = scored.select("line_no", "vendor_id", "department", "approved_by", "transaction_amount",
                            "is_fraud", F.col("score").alias("anomaly_score"), F.col("predicted").alias("flagged"))
-    if out_dir:
+    if write:
+        out = out_dir or new_run_dir(spark, "flagged")
         flagged = report.where(F.col("flagged") == 1).orderBy("line_no")
-        sinks.write_csv(flagged, f"{out_dir}/flagged_transactions")
+        sinks.write_csv(flagged, f"{out}/flagged_transactions")
     return report
 
 
@@ -272,7 +278,7 @@ def flagged_preview(report: DataFrame, n: int = 10) -> DataFrame:
 
 
 def flagged_by_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = flagged_report(spark, data_dir)
+    report = flagged_report(spark, data_dir, write=False)
     counts = report.where(F.col("flagged") == 1).groupBy(F.col("is_fraud").alias("class")).agg(
         F.count(F.lit(1)).alias("flagged_rows"))
     classes = spark.createDataFrame([(0,), (1,)], "class int")
@@ -280,15 +286,17 @@ def flagged_by_truth(spark: SparkSession, data_dir: str) -> DataFrame:
         "class", F.coalesce("flagged_rows", F.lit(0).cast("bigint")).alias("flagged_rows"))
 
 
-def score_card_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every valid uploaded card row; the result CSV is written when ``out_dir`` is given."""
+def score_card_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Score every valid uploaded card row; with ``write`` the result is also written as CSV
+    (Time, Amount, anomaly_score, is_fraud, risk_level) below ``out_dir``."""
     run = training_run(spark, data_dir)
     rows = card.with_features(card.valid_rows(tables.card_transactions(spark, data_dir)))
     scored = run.bundle.score(rows, "anomaly_score")
     out = scored.select("line_no", "posting_time", "transaction_amount", "anomaly_score",
                         bands.is_fraud("anomaly_score").alias("is_fraud"),
                         bands.risk_level("anomaly_score").alias("risk_level"))
-    if out_dir:
+    if write:
+        out_dir = out_dir or new_run_dir(spark, "upload")
         sinks.write_csv(out.orderBy("line_no").select(
             F.col("posting_time").alias("Time"), F.col("transaction_amount").alias("Amount"),
             "anomaly_score", "is_fraud", "risk_level"), f"{out_dir}/scored_upload")

@@ -22,6 +22,33 @@ CONTEXT_DEPARTMENTS = ["Finance", "HR", "Procurement"]
 CONTEXT_APPROVERS = ["mgr_01", "mgr_02", "mgr_03"]
 
 
+def raw_schema(with_corrupt: bool = True):
+    """Explicit schema of the labelled CSV: Time, V1..V28, Amount (doubles), Class (int)."""
+    from pyspark.sql import types as T
+
+    fields = [T.StructField("Time", T.DoubleType())]
+    fields += [T.StructField(v, T.DoubleType()) for v in PCA_FEATURES]
+    fields += [T.StructField("Amount", T.DoubleType()), T.StructField("Class", T.IntegerType())]
+    if with_corrupt:
+        fields.append(T.StructField("_corrupt_record", T.StringType()))
+    return T.StructType(fields)
+
+
+def read_card_csv(spark, path: str) -> DataFrame:
+    """Read a labelled CSV with a header into the card table layout.
+
+    The schema is explicit (no inference pass); lines that do not parse keep
+    their text in ``_corrupt_record`` with null fields, so validation
+    quarantines them. ``line_no`` numbers the data lines in file order.
+    """
+    from riskledger.operators.ordering import number_rows
+
+    df = (spark.read.schema(raw_schema()).option("header", True).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_corrupt_record").csv(path))
+    numbered = number_rows(df, "line_no")
+    return numbered.select("line_no", *[f.name for f in raw_schema(False).fields], "_corrupt_record")
+
+
 class MissingColumnsError(ValueError):
     """The labelled file lacks required columns."""
 

@@ -148,13 +148,22 @@ def test_bundle_load_requires_every_part(spark, sf_mid, tmp_path):
 
 
 def test_flagged_report_keeps_own_labels(spark, sf_mid):
-    report = T.flagged_report(spark, sf_mid).collect()
+    report = T.flagged_report(spark, sf_mid, write=False).collect()
     labels = {r[0]: r[1] for r in duck(sf_mid).execute('SELECT line_no, "Class" FROM card_transactions').fetchall()}
     assert all(r["is_fraud"] == labels[r["line_no"]] for r in report)
     by_truth = {r["class"]: r["flagged_rows"] for r in T.flagged_by_truth(spark, sf_mid).collect()}
     assert sum(by_truth.values()) == sum(r["flagged"] for r in report)
 
 
+def test_upload_scoring_writes_csv(spark, sf_small, tmp_path):
+    out = str(tmp_path / "upload")
+    rows = T.score_card_upload(spark, sf_small, out_dir=out).collect()
+    csv = spark.read.option("header", True).csv(f"{out}/scored_upload")
+    assert csv.columns == ["Time", "Amount", "anomaly_score", "is_fraud", "risk_level"]
+    assert csv.count() == len(rows)
+    assert all(r["is_fraud"] == (r["anomaly_score"] >= 0.5) for r in rows)
+
+
 def test_train_run_writes_outputs(spark, sf_small, tmp_path):
     out = str(tmp_path / "train")
     rows = {r["model_name"]: r for r in T.train_fraud_models(spark, sf_small, out_dir=out).collect()}
