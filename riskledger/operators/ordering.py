@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.session import shuffle_partitions
+from riskledger.session import shuffle_partitions, work_dir
 
 _PID = "_rl_pid"
 
@@ -45,10 +44,12 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     sort_cols = [F.col(k) for k in keys] + [_col(o) for o in order]
     # The partitioned rows feed both the local scan and the per-segment
     # totals; the two branches prune columns differently, so Spark would
-    # compute (and range-sample) the input twice. Persisting them once
-    # avoids that; lost blocks are recomputed from the deterministic lineage.
+    # compute (and range-sample) the input twice. A reliable checkpoint in
+    # the shared checkpoint folder materialises them once, cuts the lineage
+    # and holds no executor memory afterwards.
+    work_dir(spark)
     ranged = (staged.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .checkpoint(eager=True))
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*[_col(o) for o in order])

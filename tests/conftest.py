@@ -23,7 +23,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8)
+    s = build_session("local[4]", shuffle_partitions=8, extra={"spark.driver.memory": "4g"})
     yield s
     s.stop()
 
