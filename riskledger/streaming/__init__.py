@@ -1,0 +1 @@
+"""Structured Streaming versions of the scoring, alerting and maintenance paths."""
