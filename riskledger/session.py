@@ -86,7 +86,11 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_riskledger_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="riskledger-pkg-"), "riskledger.zip")
+    base = work_dir(spark).removeprefix("file:")
+    # the zip is built on the driver; Spark's file server hands it to executors
+    folder = new_run_dir(spark, "package").removeprefix("file:") if "://" not in base else \
+        tempfile.mkdtemp(prefix="riskledger-pkg-")
+    target = os.path.join(folder, "riskledger.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
