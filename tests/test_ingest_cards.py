@@ -32,6 +32,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 
 def test_feature_boundaries(spark):
+    # boundary times and amounts made up for the test
     from pyspark.sql import functions as F
 
     from riskledger.functions import features as FT

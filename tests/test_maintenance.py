@@ -55,6 +55,7 @@ def test_lifecycle_equals_sequential_fold(spark, request, which, tmp_path):
 
 
 def test_lifecycle_literal_transitions(spark, tmp_path):
+    # alerts and status requests below are made up for the test
     import datetime as dt
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     alerts = spark.createDataFrame(

@@ -39,6 +39,7 @@ def _assess(spark, rows):
 
 
 def test_rule_engine_literal_cases(spark):
+    # vendors, departments, amounts and scores below are made up for the test
     amount_factor = [("Amount", 0.3, 100.0, 0.7)]
     rows = [
         ("V001", "Finance", 100.0, 0.1, None, None, None, None, None),
@@ -66,6 +67,7 @@ def test_rule_engine_literal_cases(spark):
 
 
 def test_vendor_rules_literal_cases(spark):
+    # vendor profiles below are made up for the test
     base = ("V001", "Finance", 100.0, 0.1, None)
     profiles = [
         (True, False, 90.0, 0, "CRITICAL"),
