@@ -99,6 +99,13 @@ def pca_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("line_no", FT.pca_to_map().alias("pca_features"))
 
 
+PCA_FEATURE_MAP_SQL = """
+SELECT line_no, MAP([""" + ", ".join(f"'{v}'" for v in PCA_FEATURES) + """],
+                    [""" + ", ".join(PCA_FEATURES) + """]) AS pca_features
+FROM card_transactions
+"""
+
+
 def tolerance_match(spark: SparkSession, data_dir: str, atol: float = 1e-5, rtol: float = 1e-5) -> DataFrame:
     """Pairs of ERP transaction and card line with equal amount and time and all components close.
 

@@ -255,3 +255,48 @@ def vendor_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(None).cast("string").alias("ip_address"), F.col("requested_at").alias("created_at")) \
         .write.mode("overwrite").parquet(f"{out_dir}/audit_logs")
     return apply_vendor_changes(profiles, resolved)
+
+
+VENDOR_CHANGE_APPLY_SQL = """
+WITH c AS (SELECT *, upper(op) AS o, lower(vendor_id) AS k FROM vendor_changes),
+wf AS (SELECT * FROM c WHERE o IN ('CREATE', 'UPDATE', 'DELETE') AND vendor_id IS NOT NULL
+         AND (reputation_score IS NULL OR (reputation_score >= 0 AND reputation_score <= 100))
+         AND NOT (o = 'CREATE' AND name IS NULL)),
+s AS (SELECT DISTINCT lower(vendor_id) AS k FROM vendor_profiles),
+w AS (SELECT wf.*, s.k IS NOT NULL AS stored,
+             last_value(CASE WHEN o IN ('CREATE', 'DELETE') THEN o END IGNORE NULLS) OVER (
+               PARTITION BY wf.k ORDER BY requested_at, change_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_cd
+      FROM wf LEFT JOIN s ON s.k = wf.k),
+ok AS (SELECT * FROM w WHERE
+         (o = 'CREATE' AND NOT coalesce(last_cd = 'CREATE', stored))
+         OR (o IN ('UPDATE', 'DELETE') AND coalesce(last_cd = 'CREATE', stored))),
+cd AS (SELECT k, arg_max(o, (requested_at, change_id)) AS cd_op,
+              arg_max(vendor_id, (requested_at, change_id)) AS cd_vid,
+              arg_max(name, (requested_at, change_id)) AS cd_name,
+              arg_max(reputation_score, (requested_at, change_id)) AS cd_rep,
+              arg_max(is_blacklisted, (requested_at, change_id)) AS cd_bl,
+              arg_max(is_watchlist, (requested_at, change_id)) AS cd_wl,
+              max((requested_at, change_id)) AS cd_at
+       FROM ok WHERE o IN ('CREATE', 'DELETE') GROUP BY k),
+up AS (SELECT ok.k,
+              arg_max(name, (requested_at, change_id)) FILTER (WHERE name IS NOT NULL) AS u_name,
+              arg_max(reputation_score, (requested_at, change_id)) FILTER (WHERE reputation_score IS NOT NULL) AS u_rep,
+              arg_max(is_blacklisted, (requested_at, change_id)) FILTER (WHERE is_blacklisted IS NOT NULL) AS u_bl,
+              arg_max(is_watchlist, (requested_at, change_id)) FILTER (WHERE is_watchlist IS NOT NULL) AS u_wl,
+              max(requested_at) AS u_at
+       FROM ok LEFT JOIN cd ON cd.k = ok.k
+       WHERE o = 'UPDATE' AND (cd.cd_at IS NULL OR (requested_at, change_id) > cd.cd_at)
+       GROUP BY ok.k)
+SELECT v.vendor_id, coalesce(u_name, v.name) AS name, coalesce(u_rep, v.reputation_score) AS reputation_score,
+       coalesce(u_bl, v.is_blacklisted) AS is_blacklisted, coalesce(u_wl, v.is_watchlist) AS is_watchlist,
+       v.historical_alerts_count, v.total_transactions_count, v.historical_fraud_rate, v.created_at,
+       coalesce(u_at, v.updated_at) AS updated_at
+FROM vendor_profiles v LEFT JOIN cd ON cd.k = lower(v.vendor_id) LEFT JOIN up ON up.k = lower(v.vendor_id)
+WHERE cd.k IS NULL
+UNION ALL
+SELECT cd_vid, coalesce(u_name, cd_name), coalesce(u_rep, cd_rep, 100.0), coalesce(u_bl, cd_bl, false),
+       coalesce(u_wl, cd_wl, false), 0, 0, 0.0, cd_at[1], u_at
+FROM cd LEFT JOIN up ON up.k = cd.k
+WHERE cd_op = 'CREATE'
+"""

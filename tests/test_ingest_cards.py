@@ -21,6 +21,7 @@ CASES = [
     (C.amount_zscore_batch, C.AMOUNT_ZSCORE_BATCH_SQL),
     (C.amount_zscore_eps, C.AMOUNT_ZSCORE_EPS_SQL),
     (C.tolerance_match, C.TOLERANCE_MATCH_SQL),
+    (C.pca_feature_map, C.PCA_FEATURE_MAP_SQL),
 ]
 
 

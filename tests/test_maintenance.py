@@ -143,3 +143,10 @@ def test_vendor_changes_equal_sequential_replay(spark, request, which, tmp_path)
     assert got == exp
     audit = {r["id"] for r in spark.read.parquet(f"{tmp_path}/audit_logs").collect()}
     assert audit == accepted
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_vendor_changes_match_sql(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(MT.vendor_change_apply(spark, data_dir, out_dir=str(tmp_path)), duck(data_dir),
+                     MT.VENDOR_CHANGE_APPLY_SQL)
