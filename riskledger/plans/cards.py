@@ -28,6 +28,7 @@ SELECT line_no, len(b) = 0 AS valid, b AS bad_fields FROM (
 
 
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows renamed to transaction names, with the four engineered features."""
     out = card.with_features(tables.card_transactions(spark, data_dir))
     return out.select("line_no", "posting_time", "transaction_amount", "is_fraud",
                       "log_amount", "hour_of_day", "is_night", "amount_zscore")
@@ -90,11 +91,13 @@ FROM card_transactions, s
 
 
 def card_erp_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic vendor, department and approver for each labelled row (seeded, layout-independent)."""
     df = tables.card_transactions(spark, data_dir)
     return df.select("line_no", *[c.alias(n) for n, c in card.erp_context().items()])
 
 
 def pca_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 components of each labelled row packed into one map, values as stored."""
     df = tables.card_transactions(spark, data_dir)
     return df.select("line_no", FT.pca_to_map().alias("pca_features"))
 

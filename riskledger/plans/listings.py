@@ -56,6 +56,7 @@ FROM alerts
 
 def vendor_listing(spark: SparkSession, data_dir: str, is_blacklisted: bool | None = None,
                    is_watchlist: bool | None = None) -> DataFrame:
+    """Vendor profiles filtered by optional blacklist/watchlist flags, numbered in vendor id order."""
     v = tables.vendor_profiles(spark, data_dir)
     if is_blacklisted is not None:
         v = v.where(F.col("is_blacklisted") == F.lit(is_blacklisted))
@@ -196,6 +197,7 @@ def prediction_audit_rows(preds_with_tx: DataFrame) -> DataFrame:
 
 
 def audit_events_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PREDICT audit row a scoring run writes for each prediction with a transaction."""
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("prediction_id"), "transaction_id", "anomaly_score", "is_fraud", "created_at")
     tx = tables.transactions(spark, data_dir, ["vendor_id", "transaction_amount", "submitted_by"]).select(

@@ -60,6 +60,7 @@ def applied_lifecycle(alerts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def alert_final_state(applied: DataFrame) -> DataFrame:
+    """Final status, last accepted time and accepted/rejected counts from the applied moves."""
     accepted = F.col("t1").isNotNull().cast("bigint") + F.col("t2").isNotNull().cast("bigint")
     status = (F.when(F.col("t2").isNotNull(), F.col("t2.target_norm"))
               .when(F.col("t1").isNotNull(), F.lit("INVESTIGATING"))

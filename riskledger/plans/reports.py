@@ -225,6 +225,7 @@ GROUP BY 1
 
 def alert_lifecycle_counts(spark: SparkSession, data_dir: str, start: datetime | None = None,
                            end: datetime | None = None) -> DataFrame:
+    """Alerts per stored status among alerts created in the window."""
     alerts = filter_window(tables.alerts(spark, data_dir), "created_at", start, end)
     return alerts.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
 
@@ -236,6 +237,7 @@ SELECT status, count(*) AS count FROM alerts WHERE {WINDOW_SQL} GROUP BY status
 
 def model_performance_summary(spark: SparkSession, data_dir: str, start: datetime | None = None,
                               end: datetime | None = None, threshold: float = 0.5) -> DataFrame:
+    """Count, mean and maximum of stored scores in the window, and how many reach the threshold."""
     preds = filter_window(tables.predictions(spark, data_dir), "created_at", start, end)
     agg = preds.agg(
         F.count(F.lit(1)).alias("total_predictions"),
@@ -349,6 +351,7 @@ SELECT 'audit_logs', count(*), count(*) FILTER (WHERE {WINDOW_SQL}), NULL FROM a
 
 def upload_summary(spark: SparkSession, data_dir: str, start: datetime | None = None,
                    end: datetime | None = None) -> DataFrame:
+    """Total, flagged, high-risk, mean score and flagged percentage of predictions in the window."""
     preds = filter_window(tables.predictions(spark, data_dir), "created_at", start, end)
     agg = preds.agg(
         F.count(F.lit(1)).alias("total"),
@@ -368,6 +371,7 @@ FROM predictions WHERE {WINDOW_SQL}
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions per non-null risk level, numbered largest first."""
     counts = (tables.predictions(spark, data_dir).where(F.col("risk_level").isNotNull())
               .groupBy("risk_level").agg(F.count(F.lit(1)).alias("count")))
     ranked = with_positions(counts, [F.col("count").desc(), F.col("risk_level").asc()])
@@ -381,6 +385,7 @@ FROM predictions WHERE risk_level IS NOT NULL GROUP BY risk_level
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert board figures: total, open, investigating, closed, critical, high."""
     a = tables.alerts(spark, data_dir)
     st, lv = F.col("status"), F.col("risk_level")
     return a.agg(
@@ -403,6 +408,7 @@ FROM alerts
 
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor board figures: total, blacklisted, watchlisted, mean reputation, total alerts."""
     v = tables.vendor_profiles(spark, data_dir)
     return v.agg(
         F.count(F.lit(1)).alias("total"),
@@ -488,6 +494,7 @@ WHERE rank <= 50
 
 
 def first_flagged_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Preview: the first flagged predictions in id order (a bounded top-n)."""
     preds = tables.predictions(spark, data_dir)
     return (preds.where(F.col("is_fraud")).orderBy("id").limit(n)
             .select("id", "transaction_id", "anomaly_score", "risk_level", "created_at"))
@@ -515,6 +522,7 @@ SELECT row_number() OVER (ORDER BY created_at, id) AS position, id, anomaly_scor
 
 
 def risk_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band, alert message and fraud flag recomputed from each stored score."""
     p = tables.predictions(spark, data_dir)
     level = bands.risk_level("anomaly_score")
     return p.select("id", level.alias("risk_level"), bands.alert_message(level).alias("alert_message"),
@@ -534,6 +542,7 @@ FROM predictions
 
 
 def risk_level_legacy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old right-closed banding of each stored score."""
     p = tables.predictions(spark, data_dir)
     return p.select("id", bands.legacy_risk_level("anomaly_score").alias("risk_level"))
 
@@ -547,6 +556,7 @@ FROM predictions
 
 
 def risk_level_four_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-level diagnostic banding of each stored score."""
     p = tables.predictions(spark, data_dir)
     return p.select("id", bands.four_band_risk_level("anomaly_score").alias("risk_level"))
 
@@ -559,6 +569,7 @@ FROM predictions
 
 
 def vendor_reputation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display band of each vendor's reputation."""
     v = tables.vendor_profiles(spark, data_dir)
     return v.select("id", "vendor_id", "reputation_score", bands.reputation_band("reputation_score").alias("band"))
 

@@ -53,15 +53,18 @@ def evaluated_rules(spark: SparkSession, data_dir: str, params: RiskParams = DEF
 
 
 def risk_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rule outcomes per scored prediction, with the stored vendor profile."""
     return evaluated_rules(spark, data_dir).select("prediction_id", *rules.RULES)
 
 
 def risk_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity level, fired rule names and alert decision per scored prediction."""
     out = rules.add_assessment(evaluated_rules(spark, data_dir))
     return out.select("prediction_id", "risk_level", "rules_triggered", "raises_alert")
 
 
 def risk_mitigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended mitigation text per scored prediction."""
     out = rules.add_assessment(evaluated_rules(spark, data_dir))
     return out.select("prediction_id", "mitigation_action")
 
@@ -251,6 +254,7 @@ def generated_alerts_from(inputs: DataFrame, profiles: DataFrame,
 
 
 def generated_alerts(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Rule outcomes of every scored prediction with the vendor state its transaction saw."""
     return generated_alerts_from(rule_inputs(spark, data_dir), tables.vendor_profiles(spark, data_dir), params)
 
 

@@ -99,12 +99,14 @@ def _fingerprint(data_dir: str) -> str:
 
 
 def class_weights_from(train: DataFrame) -> dict[int, float]:
+    """Balanced class weights n / (2 n_c) from the training rows (two counts)."""
     counts = {r["is_fraud"]: r["count"] for r in train.groupBy("is_fraud").count().collect()}
     n = sum(counts.values())
     return {c: n / (2.0 * k) for c, k in counts.items() if k}
 
 
 def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> TrainingRun:
+    """The trained models for these labelled rows: loaded when saved before, else trained and saved."""
     key = (spark.sparkContext.applicationId, _fingerprint(data_dir))
     if not retrain and key in _RUNS:
         return _RUNS[key]
@@ -135,6 +137,7 @@ def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> T
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid labelled line with its split (train/test), exact sizes, seeded."""
     return prepared_rows(spark, data_dir).select("line_no", "is_fraud", "split")
 
 
@@ -153,6 +156,7 @@ def split_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, population deviation and scale of each model feature over all valid rows."""
     rows = card.model_frame(tables.card_transactions(spark, data_dir))
     return fit_scaler_frame(rows, MODEL_FEATURES)
 
@@ -177,6 +181,7 @@ SELECT position, feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows and balanced weight per class."""
     train = prepared_rows(spark, data_dir).where(F.col("split") == "train")
     counts = train.groupBy(F.col("is_fraud").alias("class")).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows").alias("n"))
@@ -193,15 +198,18 @@ def _test_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the forest on the test rows, all four cells."""
     scored = _test_scored(spark, data_dir)
     return M.confusion(scored, "is_fraud", "predicted")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with averages and accuracy."""
     return M.classification_report(confusion_matrix(spark, data_dir))
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rows caught and missed when the forest scores every valid row."""
     run = training_run(spark, data_dir)
     scored = run.scored(run.frame)
     fraud = F.col("is_fraud") == 1
@@ -211,11 +219,13 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the forest at every distinct test score."""
     curve = M.pr_curve(_test_scored(spark, data_dir), "is_fraud", "score")
     return curve.select("threshold", "tp", "fp", "precision", "recall")
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trapezoid PR-AUC of both models on the test rows, rounded to 4."""
     run = training_run(spark, data_dir)
     rf_auc = M.pr_auc(M.pr_curve(run.scored_test(), "is_fraud", "score"))
     if_auc = M.pr_auc(M.pr_curve(run.if_scored_test(), "is_fraud", "anomaly_score"))
@@ -225,17 +235,20 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest anomaly score and flag for each test row."""
     run = training_run(spark, data_dir)
     return run.if_scored_test().select("line_no", "is_fraud", "anomaly_score", "flagged")
 
 
 def feature_importances(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The forest's top features by mean decrease in impurity."""
     run = training_run(spark, data_dir)
     rows = RF.top_importances(run.bundle.importances(), run.bundle.features, n)
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
 def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, tree count, feature list and threshold of the deployed forest."""
     run = training_run(spark, data_dir)
     b = run.bundle
     return spark.createDataFrame(
@@ -244,11 +257,13 @@ def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest scores of all valid rows per class over fixed uneven bins."""
     run = training_run(spark, data_dir)
     return M.class_histogram(run.scored(run.frame), "is_fraud", "score")
 
 
 def class_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, min, max, mean and exact median of forest scores per class."""
     run = training_run(spark, data_dir)
     return M.class_score_stats(run.scored(run.frame), "is_fraud", "score", "line_no")
 
@@ -278,6 +293,7 @@ def flagged_preview(report: DataFrame, n: int = 10) -> DataFrame:
 
 
 def flagged_by_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged test rows split by their true class."""
     report = flagged_report(spark, data_dir, write=False)
     counts = report.where(F.col("flagged") == 1).groupBy(F.col("is_fraud").alias("class")).agg(
         F.count(F.lit(1)).alias("flagged_rows"))
