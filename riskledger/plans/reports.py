@@ -37,11 +37,6 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in merged.columns])
 
 
-def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row (broadcast, one row)."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 # ---------------------------------------------------------------- KPIs
 
 

@@ -272,8 +272,9 @@ def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Test rows with ERP context, score and flag.
 
     With ``write`` the flagged rows go to ``<out_dir>/flagged_transactions``
-    as CSV with a header (``out_dir`` defaults to a fresh folder below the
-    shared working folder).
+    as CSV with a header and the first ten of them to
+    ``<out_dir>/flagged_preview`` (``out_dir`` defaults to a fresh folder
+    below the shared working folder).
     """
     run = training_run(spark, data_dir)
     scored = run.scored_test().withColumns(card.erp_context())
@@ -283,6 +284,7 @@ def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         out = out_dir or new_run_dir(spark, "flagged")
         flagged = report.where(F.col("flagged") == 1).orderBy("line_no")
         sinks.write_csv(flagged, f"{out}/flagged_transactions")
+        sinks.write_json(flagged_preview(report), f"{out}/flagged_preview")
     return report
 
 

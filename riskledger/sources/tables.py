@@ -69,10 +69,6 @@ def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None =
     return df.distinct()
 
 
-def distinct_transactions(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["id"])
-
-
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")
 

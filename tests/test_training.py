@@ -173,3 +173,6 @@ def test_train_run_writes_outputs(spark, sf_small, tmp_path):
     assert spark.read.parquet(f"{out}/feature_importances").count() == 10
     import os
     assert os.path.isdir(f"{out}/flagged_transactions")
+    preview = spark.read.json(f"{out}/flagged_preview")
+    flagged = spark.read.option("header", True).csv(f"{out}/flagged_transactions").count()
+    assert preview.count() == min(10, flagged)
