@@ -93,9 +93,12 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def number_rows(df: DataFrame, name: str = "row_no") -> DataFrame:
-    """Consecutive 1-based numbers in the order rows are read (file order).
+    """Consecutive 1-based numbers in the order Spark reads the rows.
 
-    Must be applied right after a read, before any shuffle: each row's place
+    For one file that is file order (its splits are read in offset order);
+    when a folder holds several files, Spark packs them by size, so numbers
+    follow that read order. Must be applied right after a read, before any
+    shuffle: each row's place
     inside its partition comes from ``monotonically_increasing_id`` (the low
     33 bits), and the partitions' row counts (one row per partition, a
     bounded broadcast) give the offsets.

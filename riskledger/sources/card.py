@@ -39,7 +39,8 @@ def read_card_csv(spark, path: str) -> DataFrame:
 
     The schema is explicit (no inference pass); lines that do not parse keep
     their text in ``_corrupt_record`` with null fields, so validation
-    quarantines them. ``line_no`` numbers the data lines in file order.
+    quarantines them. ``line_no`` numbers the data lines in file order (for a
+    single file; see ``number_rows`` for folders of several files).
     """
     from riskledger.operators.ordering import number_rows
 
