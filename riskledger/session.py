@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # remove checkpoint files once the plans that wrote them are gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
