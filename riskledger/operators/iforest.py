@@ -101,9 +101,9 @@ def _grow(seed: int, max_depth: int, features: list[str]):
     return grow
 
 
-def sample_trees(df: DataFrame, key: str, n_trees: int, psi: int, seed: int) -> DataFrame:
+def sample_trees(df: DataFrame, key: str, n_trees: int, psi: int, seed: int, n: int | None = None) -> DataFrame:
     """Rows (tree, key, features...) with exactly psi rows per tree, chosen by seeded hash."""
-    n = df.count()
+    n = df.count() if n is None else n
     frac = min(1.0, 3.0 * psi / max(n, 1) + 64.0 / max(n, 1))
     while True:
         cut = 2 ** 63 - 1 if frac >= 1.0 else int(-(2 ** 63) + frac * 2 ** 64)
@@ -125,7 +125,7 @@ def fit(train: DataFrame, features: list[str], key: str, n_trees: int = 100, max
     n = train.count()
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    sampled = sample_trees(train.select(key, *features), key, n_trees, psi, seed)
+    sampled = sample_trees(train.select(key, *features), key, n_trees, psi, seed, n)
     nodes = (sampled.select("tree", F.col(key).alias("key"), *features)
              .groupBy("tree").applyInPandas(_grow(seed, max_depth, features), NODE_SCHEMA)).toPandas()
     model = IsolationForestModel(nodes, psi, 0.0, len(features))
