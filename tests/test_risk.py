@@ -130,3 +130,56 @@ def test_running_state_equals_sequential_replay(spark, sf_mid):
             t += 1
             a += int(r["raise"])
             frauds += int(bool(r["is_fraud"]))
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_vendor_refresh_equals_one_at_a_time_updates(spark, request, which):
+    """Folding predictions into the profiles one by one gives the closed-form batch merge."""
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    profiles = con.execute("""SELECT vendor_id, name, reputation_score, is_blacklisted, is_watchlist,
+        historical_alerts_count, total_transactions_count, historical_fraud_rate, last_transaction_at,
+        last_alert_at, created_at FROM vendor_profiles""").fetchall()
+    preds = con.execute("""
+        WITH tx AS (SELECT DISTINCT id, vendor_id FROM erp_transactions),
+        al AS (SELECT prediction_id, max(created_at) AS at FROM alerts GROUP BY 1)
+        SELECT p.id, p.created_at, coalesce(p.is_fraud, false), tx.vendor_id, al.at
+        FROM predictions p JOIN tx ON tx.id = p.transaction_id LEFT JOIN al ON al.prediction_id = p.id
+        ORDER BY p.created_at, p.id""").fetchall()
+    rows = [list(p) for p in profiles]
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0].lower(), []).append(r)
+    for pid, at, fraud, vid, alert_at in preds:
+        if vid is None or vid == "":
+            continue
+        key = vid.lower()
+        if key not in by_key:
+            new = [vid, vid, 90.0, False, False, 0, 0, 0.0, None, None, at]
+            rows.append(new)
+            by_key[key] = [new]
+        for r in by_key[key]:
+            total = r[6]
+            frauds = round(r[7] * total)
+            r[6] = total + 1
+            r[7] = (frauds + int(fraud)) / (total + 1)
+            r[5] += int(alert_at is not None)
+            r[8] = at if r[8] is None else max(r[8], at)
+            if alert_at is not None:
+                r[9] = alert_at if r[9] is None else max(r[9], alert_at)
+
+    def norm(r):
+        out = []
+        for x in r:
+            if isinstance(x, dt.datetime):
+                x = x.astimezone(dt.timezone.utc).replace(tzinfo=None) if x.tzinfo else x
+            if isinstance(x, float):
+                x = round(x, 9)
+            out.append(x)
+        return tuple(out)
+
+    got = sorted((norm(tuple(r)) for r in K.vendor_state_refresh(spark, data_dir).collect()), key=repr)
+    want = sorted((norm(r) for r in rows), key=repr)
+    assert got == want
