@@ -183,3 +183,26 @@ def test_vendor_refresh_equals_one_at_a_time_updates(spark, request, which):
     got = sorted((norm(tuple(r)) for r in K.vendor_state_refresh(spark, data_dir).collect()), key=repr)
     want = sorted((norm(r) for r in rows), key=repr)
     assert got == want
+
+
+def test_alert_history_rule_counts_earlier_alerts_of_the_run(spark, sf_mid):
+    """r9 fires exactly when stored alerts plus this run's earlier alerts of the vendor reach three."""
+    out = K.generated_alerts(spark, sf_mid).select(
+        "prediction_id", "vendor_key", "created_at", "p_alerts", "raises_alert", "rules_triggered").collect()
+    by_key = {}
+    for r in out:
+        if r["vendor_key"] is not None:
+            by_key.setdefault(r["vendor_key"], []).append(r)
+    checked = 0
+    for rows in by_key.values():
+        rows.sort(key=lambda r: (r["created_at"], r["prediction_id"]))
+        raised = 0
+        for r in rows:
+            fires = "High Vendor Historical Alerts (Medium)" in r["rules_triggered"]
+            assert fires == ((r["p_alerts"] or 0) + raised >= 3)
+            raised += int(r["raises_alert"])
+            checked += 1
+    for r in out:
+        if r["vendor_key"] is None:
+            assert "High Vendor Historical Alerts (Medium)" not in r["rules_triggered"]
+    assert checked > 0
