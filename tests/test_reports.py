@@ -72,3 +72,23 @@ def test_approx_score_quantiles_ranks(spark, sf_mid):
             lo = scores.index(v) + 1
             hi = n - scores[::-1].index(v)
             assert lo - 0.01 * n - 1 <= want_rank <= hi + 0.01 * n + 1
+
+
+def test_histogram_bins_at_edges(spark, tmp_path):
+    """Every edge i/50 falls in bin i (1.0 in the last bin); bins compare with the double edges i/50."""
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    values = [i / 50 for i in range(51)] + [random.Random(3).random() for _ in range(500)]
+    data = tmp_path / "data"
+    data.mkdir()
+    # a predictions table made up for the test: only ids and scores matter here
+    pq.write_table(pa.table({"id": list(range(len(values))), "anomaly_score": values}),
+                   data / "predictions.parquet")
+    got = {r["bin"]: r["count"] for r in R.score_histogram(spark, str(data)).collect()}
+    want = {i: 0 for i in range(50)}
+    for v in values:
+        want[max(i for i in range(50) if i / 50 <= v)] += 1
+    assert got == want

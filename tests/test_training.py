@@ -176,3 +176,20 @@ def test_train_run_writes_outputs(spark, sf_small, tmp_path):
     preview = spark.read.json(f"{out}/flagged_preview")
     flagged = spark.read.option("header", True).csv(f"{out}/flagged_transactions").count()
     assert preview.count() == min(10, flagged)
+
+
+def test_allocation_property():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(0, 100_000), st.integers(0, 100_000))
+    def check(n0, n1):
+        counts = {0: n0, 1: n1}
+        got = class_test_counts(counts, 0.2)
+        assert sum(got.values()) == math.ceil(0.2 * (n0 + n1) - 1e-9)
+        for c, k in counts.items():
+            assert 0 <= got[c] <= k
+            assert abs(got[c] - 0.2 * k) < 1 + 1e-9
+
+    check()
