@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.session import shuffle_partitions, work_dir
+from riskledger.session import work_dir
 
 _PID = "_rl_pid"
 
@@ -38,7 +38,6 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     agg = F.sum if how == "sum" else F.max
     empty = (lambda dt: F.lit(0).cast(dt)) if how == "sum" else (lambda dt: F.lit(None).cast(dt))
     spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     names = list(measures)
     staged = df.withColumns({f"_rl_m_{m}": expr for m, expr in measures.items()})
     sort_cols = [F.col(k) for k in keys] + [_col(o) for o in order]
@@ -47,9 +46,12 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     # compute (and range-sample) the input twice. A reliable checkpoint in
     # the shared checkpoint folder materialises them once, cuts the lineage
     # and holds no executor memory afterwards.
+    # Without an explicit count AQE may merge neighbouring range partitions;
+    # merged partitions are still contiguous ranges, which is all the scan needs.
     work_dir(spark)
-    ranged = (staged.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
-              .checkpoint(eager=True))
+    by_range = (staged.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+                else staged.repartitionByRange(*sort_cols))
+    ranged = by_range.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*[_col(o) for o in order])

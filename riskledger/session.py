@@ -42,20 +42,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for persisted state, taken from the session.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set and the master is local does it make a private
-    folder and register it as the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
+    makes sure Spark's own checkpoints go there too. Only when neither is
+    set and the master is local does it make a private folder and register
+    it as the checkpoint folder.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if sc.getCheckpointDir() is None:
+        if path:
+            sc.setCheckpointDir(path)
+        elif sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="riskledger-")
+            sc.setCheckpointDir(path)
+            spark.conf.set("spark.checkpoint.dir", path)
+        else:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="riskledger-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = path or sc.getCheckpointDir()
     return path.rstrip("/")
 
 
