@@ -26,6 +26,8 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEGMENTS = 16
+#: Two ways to cut 64 bits into segments of four: neighbouring bits, and bits that are 16 apart.
+GRIDS = [[0xF << (4 * s) for s in range(SEGMENTS)], [0x0001000100010001 << s for s in range(SEGMENTS)]]
 
 
 def _fingerprint(text: str, width: int) -> int:
@@ -59,12 +61,12 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(F.coalesce(text, F.lit("")))
 
 
-def _grid_cell(fingerprint: Column) -> Column:
+def _grid_cell(fingerprint: Column, masks: list[int]) -> Column:
     """The fingerprint's cell in the grid: its bit count in every segment, three bits a count."""
-    bits = 64 // SEGMENTS
     cell = F.lit(0).cast("long")
-    for s in range(SEGMENTS):
-        count = F.bit_count(F.shiftrightunsigned(fingerprint, s * bits).bitwiseAND((1 << bits) - 1))
+    for s, mask in enumerate(masks):
+        signed = mask - (1 << 64) if mask >> 63 else mask
+        count = F.bit_count(fingerprint.bitwiseAND(F.lit(signed).cast("long")))
         cell = cell + F.shiftleft((count + 1).cast("long"), 3 * s)  # 1 to 5, so one step either way fits
     return cell
 
@@ -87,10 +89,12 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     differ in 2 bits or fewer are both within one bit of some value, and all
     that are within one bit of a value (65 at most) are linked to one of them.
     """
-    cells = (fingerprints.select("fp", _grid_cell(F.col("fp")).alias("cell"))
-             .select("fp", F.explode(_cells_in_reach(F.col("cell"))).alias("cell")))
-    crowded = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
-    near = keep(cells.join(crowded, "cell", "left_semi").select("fp").distinct(), "near-fingerprints")
+    near = fingerprints
+    for masks in GRIDS:  # a link keeps both of its ends in either grid; the second one sorts out chance meetings
+        cells = (near.select("fp", _grid_cell(F.col("fp"), masks).alias("cell"))
+                 .select("fp", F.explode(_cells_in_reach(F.col("cell"))).alias("cell")))
+        crowded = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
+        near = keep(cells.join(crowded, "cell", "left_semi").select("fp").distinct(), "near-fingerprints")
     flips = F.array(F.lit(0).cast("long"), *[F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)])
     around = near.select("fp", F.explode(F.transform(flips, lambda bit: F.col("fp").bitwiseXOR(bit))).alias("value"))
     hubs = around.groupBy("value").agg(F.collect_set("fp").alias("fps")).where(F.size("fps") > 1)
