@@ -32,33 +32,3 @@ def in_window(col: Column | str, start: datetime | None = None, end: datetime |
 def filter_window(df: DataFrame, col: str = "created_at", start: datetime | None = None,
                   end: datetime | None = None) -> DataFrame:
     return df.where(in_window(col, start, end))
-
-
-def _parse_instant(text: str) -> datetime:
-    from datetime import timezone
-
-    value = datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
-    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
-
-
-def parse_window(start_text: str | None, end_text: str | None, now: datetime | None = None
-                 ) -> tuple[datetime, datetime]:
-    """Reporting window from optional ISO texts (a trailing Z means UTC; no offset means UTC).
-
-    Without an end, the window ends at the current minute's last
-    microsecond; without a start, it starts 30 days before the end, at the
-    start of that minute. A start after the end is replaced by end - 30 days.
-    Unreadable text raises ``ValueError``.
-    """
-    from datetime import timedelta, timezone
-
-    try:
-        end = _parse_instant(end_text) if end_text else \
-            (now or datetime.now(timezone.utc)).replace(second=59, microsecond=999999)
-        start = _parse_instant(start_text) if start_text else \
-            (end - timedelta(days=30)).replace(second=0, microsecond=0)
-    except ValueError as exc:
-        raise ValueError(f"invalid date, use ISO format (YYYY-MM-DDThh:mm:ss): {exc}") from exc
-    if start > end:
-        start = end - timedelta(days=30)
-    return start, end

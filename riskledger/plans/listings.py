@@ -88,15 +88,34 @@ SELECT id, vendor_id, name, reputation_score, is_blacklisted, is_watchlist, hist
 FROM vendor_profiles WHERE lower(vendor_id) = 'v00001'
 """
 
-def alert_by_id(spark: SparkSession, data_dir: str, alert_id: int) -> DataFrame:
-    """One alert by id (a pushed-down equality filter)."""
-    return tables.alerts(spark, data_dir).where(F.col("id") == F.lit(alert_id))
+def alert_by_id(spark: SparkSession, data_dir: str, alert_id: int = 1) -> DataFrame:
+    """One alert with its prediction and transaction, whose columns are null where they are missing."""
+    a = tables.alerts(spark, data_dir).where(F.col("id") == F.lit(alert_id))
+    p = tables.predictions(spark, data_dir).select(
+        F.col("id").alias("p_id"), "transaction_id", "anomaly_score", "is_fraud",
+        F.col("risk_level").alias("prediction_risk_level"), "alert_message", "model_version")
+    # the keys found so far are few, so each table is read with their filter and nothing is shuffled whole
+    found = a.join(p, a.prediction_id == p.p_id, "left").drop("p_id")
+    tx = (tables.read_table(spark, data_dir, "erp_transactions")
+          .select(F.col("id").alias("tx_id"), "vendor_id", "department", "approved_by", "transaction_amount"))
+    return found.join(tx, found.transaction_id == tx.tx_id, "left").drop("tx_id").distinct().select(
+        "id", "prediction_id", "risk_level", "status", "rules_triggered", "mitigation_action", "created_at",
+        "updated_at", "transaction_id", "anomaly_score", "is_fraud", "prediction_risk_level", "alert_message",
+        "model_version", "vendor_id", "department", "approved_by", "transaction_amount")
+
+
+ALERT_BY_ID_SQL = """
+WITH tx AS (SELECT DISTINCT id, vendor_id, department, approved_by, transaction_amount FROM erp_transactions)
+SELECT a.id, a.prediction_id, a.risk_level, a.status, a.rules_triggered, a.mitigation_action, a.created_at, a.updated_at,
+       p.transaction_id, p.anomaly_score, p.is_fraud, p.risk_level AS prediction_risk_level, p.alert_message,
+       p.model_version, tx.vendor_id, tx.department, tx.approved_by, tx.transaction_amount
+FROM alerts a LEFT JOIN predictions p ON p.id = a.prediction_id LEFT JOIN tx ON tx.id = p.transaction_id WHERE a.id = 1
+"""
 
 
-def predictions_for_transaction(spark: SparkSession, data_dir: str, transaction_id: int) -> DataFrame:
-    """All stored predictions of one transaction, newest first."""
-    p = tables.predictions(spark, data_dir).where(F.col("transaction_id") == F.lit(transaction_id))
-    return p.orderBy(F.col("created_at").desc(), F.col("id").desc())
+def predictions_by_transaction(spark: SparkSession, data_dir: str, transaction_id: int = 1) -> DataFrame:
+    """All stored predictions of one transaction, failed scorings and re-scorings included."""
+    return tables.predictions(spark, data_dir).where(F.col("transaction_id") == F.lit(transaction_id))
 
 
 RANKING_COLUMNS = ("reputation_score", "historical_alerts_count", "total_transactions_count",
@@ -254,7 +273,7 @@ def analytics_export(spark: SparkSession, data_dir: str, start: datetime | None
     rows = export_rows(spark, data_dir, start, end, sort_by, order)
     out = out_dir or new_run_dir(spark, "exports")
     rows = rows.checkpoint(eager=True)
-    ordered = rows.orderBy("position")
+    ordered = rows.orderBy("position").select(*EXPORT_COLUMNS)
     sinks.write_csv(ordered, f"{out}/csv")
     sinks.write_json(ordered, f"{out}/json")
     n = rows.count()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions import bands
@@ -635,3 +635,55 @@ SELECT count(*) AS transactions, coalesce(max(d), 0.0) AS max_abs_diff,
        count(*) FILTER (WHERE d <= 0.001) AS matching, count(*) FILTER (WHERE d > 0.001) AS mismatching
 FROM d
 """
+
+
+# ---------------------------------------------------------------- score drift
+
+DRIFT_EDGES = [0.0, 0.05, *[i / 10 for i in range(1, 10)]]
+DRIFT_FLOOR = 0.0001
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str, start: str = "2024-01-01 00:00:00",
+                       end: str = "2024-01-28 23:59:59.999999") -> DataFrame:
+    """Population stability index of each day's scores against a reference period.
+
+    A score belongs to the last bin whose lower edge it reaches. Shares under
+    ``DRIFT_FLOOR`` count as that, so empty bins have a finite weight. Both
+    shares come from one aggregate of a row for each day.
+    """
+    score = F.col("anomaly_score")
+    bins = range(len(DRIFT_EDGES))
+    number = sum((score >= edge).cast("int") for edge in DRIFT_EDGES[1:])
+    used = tables.predictions(spark, data_dir).where(score.between(0, 1)).select(
+        utc_date("created_at").alias("date"), number.alias("bin"),
+        F.col("created_at").between(F.to_timestamp(F.lit(f"{start}+00:00")), F.to_timestamp(F.lit(f"{end}+00:00")))
+        .alias("reference"))
+    days = used.groupBy("date").agg(
+        F.count("*").alias("scored"), *[F.count_if(F.col("bin") == b).alias(f"n{b}") for b in bins],
+        *[F.count_if((F.col("bin") == b) & F.col("reference")).alias(f"r{b}") for b in bins])
+    reference = days.agg(*[F.sum(f"r{b}").alias(f"q{b}") for b in bins])  # one row
+    total = sum(F.col(f"q{b}") for b in bins)
+
+    def part(b: int) -> Column:
+        p = F.greatest(F.col(f"n{b}") / F.col("scored"), F.lit(DRIFT_FLOOR))
+        q = F.greatest(F.try_divide(F.col(f"q{b}"), total), F.lit(DRIFT_FLOOR))
+        return (p - q) * F.ln(p / q)
+
+    return days.crossJoin(F.broadcast(reference)).select(
+        "date", "scored", F.when(total > 0, sum(part(b) for b in bins)).alias("psi"))
+
+
+SCORE_DRIFT_BY_DAY_SQL = """
+WITH s AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS date, least(CASE WHEN anomaly_score < 0.05 THEN 0
+             WHEN anomaly_score < 0.1 THEN 1 WHEN anomaly_score < 0.2 THEN 2 WHEN anomaly_score < 0.3 THEN 3
+             WHEN anomaly_score < 0.4 THEN 4 WHEN anomaly_score < 0.5 THEN 5 WHEN anomaly_score < 0.6 THEN 6
+             WHEN anomaly_score < 0.7 THEN 7 WHEN anomaly_score < 0.8 THEN 8 WHEN anomaly_score < 0.9 THEN 9 ELSE 10 END, 10) AS b,
+             created_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-01-28 23:59:59.999999+00' AS ref
+           FROM predictions WHERE anomaly_score BETWEEN 0 AND 1),
+q AS (SELECT i.b, greatest(count(s.b) / (SELECT count(*) FROM s WHERE ref), 0.0001) AS q
+      FROM range(11) i(b) LEFT JOIN s ON s.b = i.b AND ref GROUP BY i.b),
+d AS (SELECT date, count(*) AS scored FROM s GROUP BY date),
+p AS (SELECT d.date, d.scored, q.q, greatest((SELECT count(*) FROM s WHERE s.date = d.date AND s.b = q.b) / d.scored, 0.0001) AS p
+      FROM d, q)
+SELECT date, scored, sum((p - q) * ln(p / q)) AS psi FROM p GROUP BY date, scored
+"""

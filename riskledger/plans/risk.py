@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskledger.functions import rules
 from riskledger.operators import vendors as V
 from riskledger.params import DEFAULT_PARAMS, RiskParams
+from riskledger.session import new_run_dir, stored_table, work_dir
 from riskledger.sources import tables
 
 
@@ -258,11 +259,40 @@ def generated_alerts(spark: SparkSession, data_dir: str, params: RiskParams = DE
     return generated_alerts_from(rule_inputs(spark, data_dir), tables.vendor_profiles(spark, data_dir), params)
 
 
-def alert_generation(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """An OPEN alert for every HIGH or CRITICAL rule outcome."""
-    out = generated_alerts(spark, data_dir, params).where(F.col("raises_alert"))
-    return out.select("prediction_id", "risk_level", F.lit("OPEN").alias("status"), "rules_triggered",
-                      "mitigation_action", "created_at")
+def alert_generation(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS,
+                     out_dir: str | None = None) -> DataFrame:
+    """An OPEN alert for every HIGH or CRITICAL rule outcome.
+
+    Below ``out_dir`` (default: a fresh folder in the shared working folder)
+    the alerts are appended to ``alerts/`` and profiles for vendors that have
+    none to ``vendor_profiles/``, both in the stored tables' format. What is
+    stored there already isn't appended again, so a repeated run adds nothing.
+    """
+    work_dir(spark)
+    out = out_dir or new_run_dir(spark, "alerts")
+    raised = generated_alerts(spark, data_dir, params).where(F.col("raises_alert")).select(
+        "prediction_id", "risk_level", F.lit("OPEN").alias("status"), "rules_triggered", "mitigation_action",
+        "created_at").checkpoint(eager=True)
+    _append_new(raised.select(F.xxhash64("prediction_id").alias("id"), *raised.columns,
+                              F.lit(None).cast("timestamp").alias("updated_at")), f"{out}/alerts")
+    zero = F.lit(0).cast("long")
+    fresh = new_vendor_detection(spark, data_dir).select(
+        F.xxhash64("vendor_key").alias("id"), "vendor_id", F.col("vendor_id").alias("name"),
+        F.lit(params.auto_vendor_reputation).alias("reputation_score"), F.lit(False).alias("is_blacklisted"),
+        F.lit(False).alias("is_watchlist"), zero.alias("historical_alerts_count"),
+        zero.alias("total_transactions_count"), F.lit(0.0).alias("historical_fraud_rate"),
+        F.lit(None).cast("timestamp").alias("last_transaction_at"), F.lit(None).cast("timestamp").alias("last_alert_at"),
+        F.col("first_seen_at").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"))
+    _append_new(fresh, f"{out}/vendor_profiles")
+    return raised
+
+
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append the rows whose id the table at ``path`` doesn't hold yet."""
+    stored = stored_table(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select("id"), "id", "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------- state refresh

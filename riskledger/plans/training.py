@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import math
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from riskledger.operators import sampling
 from riskledger.operators.scaler import apply_scaler, fit_scaler, fit_scaler_frame
 from riskledger.operators.split import stratified_split as split_rows
 from riskledger.params import MODEL_FEATURES, SEED
-from riskledger.session import new_run_dir, work_dir
+from riskledger.session import new_run_dir, path_exists, work_dir
 from riskledger.sources import card, sinks, tables
 
 TEST_SHARE = 0.2
@@ -80,21 +79,22 @@ _PREPARED: dict[tuple, DataFrame] = {}
 
 def prepared_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Valid labelled rows with features and the stratified split (kept persisted per session)."""
-    key = (spark.sparkContext.applicationId, _fingerprint(data_dir), seed)
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, data_dir), seed)
     if key not in _PREPARED:
         rows = card.model_frame(tables.card_transactions(spark, data_dir))
         _PREPARED[key] = split_rows(rows, "is_fraud", "line_no", TEST_SHARE, seed).persist()
     return _PREPARED[key]
 
 
-def _fingerprint(data_dir: str) -> str:
-    path = tables.table_path(data_dir, "card_transactions")
-    local = path.removeprefix("file:")
-    parts = [os.path.realpath(local) if "://" not in local else path]
-    if "://" not in local and os.path.exists(local):
-        st = os.stat(local)
-        parts += [str(st.st_size), str(int(st.st_mtime))]
-    parts.append(json.dumps(SETTINGS, sort_keys=True))
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the labelled rows by the paths, sizes and times of their files, and the training settings."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, "card_transactions"))
+    storage = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, parts = storage.listFiles(storage.resolvePath(where), True), []
+    while files.hasNext():
+        f = files.next()
+        parts.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    parts = [*sorted(parts), json.dumps(SETTINGS, sort_keys=True)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -107,17 +107,14 @@ def class_weights_from(train: DataFrame) -> dict[int, float]:
 
 def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> TrainingRun:
     """The trained models for these labelled rows: loaded when saved before, else trained and saved."""
-    key = (spark.sparkContext.applicationId, _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, data_dir))
     if not retrain and key in _RUNS:
         return _RUNS[key]
     frame = prepared_rows(spark, data_dir)
     path = f"{work_dir(spark)}/riskledger/models/{key[1]}"
     bundle = None
-    if not retrain:
-        try:
-            bundle = RF.ForestBundle.load(path, spark)
-        except (RF.BundleError, Exception):
-            bundle = None
+    if not retrain and path_exists(spark, path):  # a bundle that is there but can't be read is an error
+        bundle = RF.ForestBundle.load(path, spark)
     if bundle is None:
         stats = fit_scaler(frame, MODEL_FEATURES)
         train = frame.where(F.col("split") == "train")

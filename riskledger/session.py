@@ -73,6 +73,24 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored_table(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    A finished write leaves a _SUCCESS file, a stream's file sink its log;
+    without either the folder is missing or half-written. Any error in reading
+    a table that is there goes to the caller.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/_spark_metadata"):
+        return spark.read.parquet(path)
+    return None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -66,7 +66,8 @@ def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None =
     df = df.select(*cols)
     if "pca_features" in cols:
         return df.dropDuplicates(["id"])
-    return df.distinct()
+    # dealt out by id, copies lie together, and a join on id needs no further shuffle
+    return df.repartition("id").distinct()
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

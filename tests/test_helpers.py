@@ -8,26 +8,12 @@ import pytest
 
 from riskledger.functions.formatting import id_text, iso_text
 from riskledger.operators.ordering import number_rows
-from riskledger.operators.windowing import parse_window
 from riskledger.plans import listings as L
 from riskledger.sources import card
 
 UTC = dt.timezone.utc
 
 
-def test_parse_window_defaults_and_fixes():
-    now = dt.datetime(2024, 3, 10, 12, 34, 56, 123, tzinfo=UTC)
-    s, e = parse_window(None, None, now=now)
-    assert e == dt.datetime(2024, 3, 10, 12, 34, 59, 999999, tzinfo=UTC)
-    assert s == dt.datetime(2024, 2, 9, 12, 34, 0, tzinfo=UTC)
-    s, e = parse_window("2024-01-05T00:00:00Z", "2024-01-25T10:00:00+02:00")
-    assert s == dt.datetime(2024, 1, 5, tzinfo=UTC) and e == dt.datetime(2024, 1, 25, 8, tzinfo=UTC)
-    s, e = parse_window("2024-02-01", "2024-01-01")
-    assert s == e - dt.timedelta(days=30)
-    with pytest.raises(ValueError, match="ISO"):
-        parse_window("yesterday", None)
-
-
 def test_read_card_csv_numbers_lines_and_keeps_bad_lines(spark, tmp_path):
     header = ",".join(["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount", "Class"])
     good = ",".join(["10"] + ["0.5"] * 28 + ["12.5", "0"])
@@ -60,5 +46,33 @@ def test_text_forms(spark):
 def test_point_lookups(spark, sf_mid):
     a = L.alert_by_id(spark, sf_mid, 1).collect()
     assert len(a) == 1 and a[0]["id"] == 1
-    p = L.predictions_for_transaction(spark, sf_mid, 1).collect()
+    p = L.predictions_by_transaction(spark, sf_mid, 1).collect()
     assert all(r["transaction_id"] == 1 for r in p)
+
+
+def test_request_bodies_are_read_strictly(spark):
+    """Bodies made up for the test: only whole JSON arrays count, and text is never a number."""
+    from riskledger.sources.requests import parse_request_bodies
+
+    full = ", ".join(f'"V{i}": {i}' for i in range(1, 29))
+    good = f'{{"posting_time": 1, "transaction_amount": 2.5, {full}}}'
+    bodies = [f"[{good}]", f"[{good}] junk", f"[{good}", "{'a': 1}", "['x']", "[]", None,
+              f'[{good.replace("2.5", chr(34) + "Infinity" + chr(34))}]', f'[{good.replace("2.5", chr(34) + "2.5" + chr(34))}]']
+    rows = parse_request_bodies(spark.createDataFrame(list(enumerate(bodies)), "batch_id long, payload string")).collect()
+    reasons = {r["batch_id"]: r["reason"] for r in rows}
+    assert reasons == {0: None, 1: "unparsable", 2: "unparsable", 3: "unparsable", 4: "unparsable", 6: "unparsable",
+                       7: "transaction_amount", 8: "transaction_amount"}
+
+
+def test_a_damaged_table_is_an_error_and_not_overwritten(spark, tmp_path):
+    import pytest
+
+    from riskledger.sources.sinks import upsert_by_id
+
+    path = tmp_path / "table"
+    path.mkdir()
+    (path / "part-0.parquet").write_bytes(b"damaged")
+    rows = spark.createDataFrame([(1, "2024-01-01")], "id long, created_date string")
+    with pytest.raises(Exception):
+        upsert_by_id(spark, rows, str(path))
+    assert (path / "part-0.parquet").read_bytes() == b"damaged"

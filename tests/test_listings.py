@@ -18,6 +18,7 @@ CASES = [
     (L.vendor_lookup, L.VENDOR_LOOKUP_SQL),
     (L.vendor_rankings, L.VENDOR_RANKINGS_SQL),
     (L.alert_details, L.ALERT_DETAILS_SQL),
+    (L.alert_by_id, L.ALERT_BY_ID_SQL),
     (L.prediction_response, L.PREDICTION_RESPONSE_SQL),
     (L.export_rows, L.ANALYTICS_EXPORT_SQL),
 ]
@@ -85,7 +86,7 @@ def test_export_writes_csv_json_and_audit(spark, sf_small, tmp_path):
     rows = L.analytics_export(spark, sf_small, sort_by="anomaly_score", order="asc", out_dir=out)
     n = rows.count()
     csv = spark.read.option("header", True).csv(f"{out}/csv")
-    assert csv.columns == ["position"] + L.EXPORT_COLUMNS
+    assert csv.columns == L.EXPORT_COLUMNS and len(csv.columns) == 12
     assert csv.count() == n
     assert spark.read.json(f"{out}/json").count() == n
     audit = spark.read.parquet(f"{out}/audit_logs").collect()

@@ -27,6 +27,7 @@ CASES = [
     (R.top_flagged_transactions, R.TOP_FLAGGED_TRANSACTIONS_SQL),
     (R.first_flagged_rows, R.FIRST_FLAGGED_ROWS_SQL),
     (R.scores_by_position, R.SCORES_BY_POSITION_SQL),
+    (R.score_drift_by_day, R.SCORE_DRIFT_BY_DAY_SQL),
     (R.risk_level_bands, R.RISK_LEVEL_BANDS_SQL),
     (R.risk_level_legacy_bands, R.RISK_LEVEL_LEGACY_BANDS_SQL),
     (R.risk_level_four_bands, R.RISK_LEVEL_FOUR_BANDS_SQL),

@@ -38,52 +38,47 @@ def _assess(spark, rows):
     return [(r["risk_level"], list(r["rules_triggered"]), r["mitigation_action"]) for r in out.collect()]
 
 
-def test_rule_engine_literal_cases(spark):
-    # vendors, departments, amounts and scores below are made up for the test
-    amount_factor = [("Amount", 0.3, 100.0, 0.7)]
-    rows = [
-        ("V001", "Finance", 100.0, 0.1, None, None, None, None, None),
-        ("V001", "Finance", 100.0, 0.55, None, None, None, None, None),
-        ("V001", "Finance", 100.0, 0.9, None, None, None, None, None),
-        ("V001", "Finance", 75000.0, 0.4, None, None, None, None, None),
-        ("V001", "Procurement", 500.0, 0.6, None, None, None, None, None),
-        ("UNKNOWN", "Finance", 100.0, 0.55, None, None, None, None, None),
-        ("SUSP_001", "Finance", 100.0, 0.5, None, None, None, None, None),
-        ("V001", "Finance", 100.0, 0.6, amount_factor, None, None, None, None),
-        ("V001", "Finance", 75000.0, 0.95, None, None, None, None, None),
-    ]
-    got = _assess(spark, rows)
-    assert got[0] == ("LOW", [], rules.NO_ACTION)
-    assert got[1][0] == "MEDIUM" and got[1][1] == ["ML Anomaly Score (Medium)"]
-    assert got[2][0] == "CRITICAL" and got[2][1] == ["High Anomaly Score (Critical)"]
-    assert got[3][0] == "HIGH" and got[3][1] == ["Large Transaction Amount (High)"]
-    assert got[4][0] == "HIGH" and got[4][1] == ["Procurement Anomaly (High)"]
-    assert got[5][0] == "MEDIUM" and got[5][1] == ["Suspicious Vendor Pattern (Medium)"]
-    assert got[6][0] == "MEDIUM" and got[6][1] == ["Suspicious Vendor Pattern (Medium)"]
-    assert got[7][0] == "MEDIUM" and got[7][1] == ["High Risk Factor Impact (Medium)"]
-    assert got[8][0] == "CRITICAL"
-    assert got[8][1] == ["High Anomaly Score (Critical)", "Large Transaction Amount (High)"]
-    assert got[8][2] == " | ".join([rules.RULE_ACTIONS["r1"], rules.RULE_ACTIONS["r2"]])
-
-
-def test_vendor_rules_literal_cases(spark):
-    # vendor profiles below are made up for the test
-    base = ("V001", "Finance", 100.0, 0.1, None)
-    profiles = [
-        (True, False, 90.0, 0, "CRITICAL"),
-        (False, True, 90.0, 0, "HIGH"),
-        (True, True, 90.0, 0, "CRITICAL"),
-        (False, False, 20.0, 0, "HIGH"),
-        (False, False, 40.0, 0, "MEDIUM"),
-        (False, False, 85.0, 0, "LOW"),
-        (False, False, 90.0, 5, "MEDIUM"),
-        (False, False, 90.0, 2, "LOW"),
-        (False, True, 90.0, 5, "HIGH"),
-        (None, None, None, None, "LOW"),
-    ]
-    got = _assess(spark, [base + p[:4] for p in profiles])
-    assert [g[0] for g in got] == [p[4] for p in profiles]
-    assert got[8][1] == ["Watchlist Vendor (High)", "High Vendor Historical Alerts (Medium)"]
+def _case(score=0.0, vendor="Acme", department="Sales", amount=10.0, factors=None, black=None, watch=None,
+          reputation=None, alerts=None):
+    return vendor, department, amount, score, factors, black, watch, reputation, alerts
+
+
+def _factor(name, influence):
+    return name, 0.1, 1.0, influence
+
+
+# Each rule just below, at and just above its limits, and with nulls: input, level, number of rules that fire.
+# All vendors and amounts are made up for the test.
+LIMITS = [
+    (_case(None), "LOW", 0),
+    (_case(0.4999), "LOW", 0), (_case(0.5), "MEDIUM", 1), (_case(0.7999), "MEDIUM", 1), (_case(0.8), "CRITICAL", 1),
+    (_case(0.3, amount=49_999.99), "LOW", 0), (_case(0.3, amount=50_000.0), "HIGH", 1),
+    (_case(0.2999, amount=50_000.0), "LOW", 0), (_case(0.3, amount=None), "LOW", 0),
+    (_case(0.4999, department="PROCUREMENT"), "LOW", 0), (_case(0.5, department="PROCUREMENT"), "HIGH", 1),
+    (_case(0.5, department="procurement "), "MEDIUM", 1), (_case(0.5, department=None), "MEDIUM", 1),
+    (_case(0.3999, vendor="suspect"), "LOW", 0), (_case(0.4, vendor="suspect"), "MEDIUM", 1),
+    (_case(0.4, vendor="Unknown"), "MEDIUM", 1), (_case(0.4, vendor="unknown1"), "LOW", 0),
+    (_case(0.4, vendor=None), "LOW", 0), (_case(0.4, vendor=""), "LOW", 0),
+    (_case(0.5, factors=[_factor("V3", 1.0), _factor("Amount", 0.01)]), "MEDIUM", 1),
+    (_case(0.4999, factors=[_factor("Amount", 0.01)]), "LOW", 0),
+    (_case(0.0, reputation=29.99), "HIGH", 1), (_case(0.0, reputation=30.0), "MEDIUM", 1),
+    (_case(0.0, reputation=49.99), "MEDIUM", 1), (_case(0.0, reputation=50.0), "LOW", 0),
+    (_case(0.0, alerts=2), "LOW", 0), (_case(0.0, alerts=3), "MEDIUM", 1),
+    (_case(0.0, black=True), "CRITICAL", 1), (_case(0.0, watch=True), "HIGH", 1),
+    (_case(0.8, amount=50_000.0, watch=True, alerts=3), "CRITICAL", 4),
+]
+
+
+def test_rules_at_their_limits(spark):
+    got = _assess(spark, [case for case, _, _ in LIMITS])
+    assert [(level, len(fired)) for level, fired, _ in got] == [(level, n) for _, level, n in LIMITS]
+    assert all((action == rules.NO_ACTION) == (not fired) for _, fired, action in got)
+
+
+def test_amount_factor_needs_a_positive_first_influence(spark):
+    rows = [[_factor("Amount", x), _factor("Amount", 9.0)] for x in (0.0, None, -1.0, 0.5)]
+    got = _assess(spark, [_case(0.6, factors=r) for r in rows])
+    assert [fired == ["High Risk Factor Impact (Medium)"] for _, fired, _ in got] == [False, False, False, True]
 
 
 def test_severity_is_max_over_all_combinations(spark):
@@ -206,3 +201,14 @@ def test_alert_history_rule_counts_earlier_alerts_of_the_run(spark, sf_mid):
         if r["vendor_key"] is None:
             assert "High Vendor Historical Alerts (Medium)" not in r["rules_triggered"]
     assert checked > 0
+
+
+def test_alerts_and_new_vendors_are_stored_once(spark, sf_small, tmp_path):
+    out = str(tmp_path)
+    raised = K.alert_generation(spark, sf_small, out_dir=out)
+    n, vendors = raised.count(), K.new_vendor_detection(spark, sf_small).count()
+    K.alert_generation(spark, sf_small, out_dir=out)
+    stored, profiles = spark.read.parquet(f"{out}/alerts"), spark.read.parquet(f"{out}/vendor_profiles")
+    assert (stored.count(), profiles.count()) == (n, vendors) and n > 0
+    assert set(stored.columns) == set(spark.read.parquet(f"{sf_small}/alerts.parquet").columns)
+    assert set(profiles.columns) == set(spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").columns)
