@@ -12,6 +12,7 @@ its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from riskledger.llm.common import keep, read_table, ship_package
 
 CAPACITY = 4096
 END_TOKEN = 1
-WORD_CACHE = 500_000
+WORD_CACHE = 1_000_000
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("block", pa.int64()), ("place", pa.int64())])
 
@@ -51,12 +52,18 @@ class WordEncoder:
             if len(known) >= WORD_CACHE:
                 known.clear()
                 new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             for word, e in zip(new, encoded):
                 known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
         return b"".join(map(known.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker process's encoder: later tasks find the words that earlier ones met."""
+    return WordEncoder(tokenizer_file)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                      end_token: int = END_TOKEN) -> DataFrame:
     """Pieces of every document: doc_id, piece, start, length, ids_crc32, block, place.
@@ -68,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     end = end_token.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, places, block = WordEncoder(tokenizer_file), [0] * (capacity + 1), TaskContext.get().partitionId()
+        encoder, places, block = _encoder(tokenizer_file), [0] * (capacity + 1), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
