@@ -46,17 +46,27 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words, known = text.encode().split(), self.words
+        data, known = text.encode(), self.words
+        # the vocabulary has no upper case; only its special tokens, like <|endoftext|>, are matched as written
+        words = (data if b"<|" in data else data.lower()).split()
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new:
             if len(known) >= WORD_CACHE:
                 known.clear()
                 new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, e in zip(new, encoded):
-                known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+            # a full stop or comma after a letter or digit is a token of its own
+            closed = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+            self._learn({*new, *(w[:-1] for w in closed), b".", b","} - {*closed} - known.keys())
+            for w in closed:
+                known[w] = known[w[:-1]] + known[w[-1:]]
         return b"".join(map(known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        new = list(words)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        for word, e in zip(new, encoded):
+            self.words[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+
 
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
