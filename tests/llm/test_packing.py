@@ -23,7 +23,8 @@ def tokenizer_file() -> str:
 
 def test_pieces_are_the_tokenizers_ids(spark, tokenizer_file):
     rng = random.Random(3)
-    texts = [*ODD_TEXTS, "It's THE end.\x0bA b <|endoftext|> x", "é ́a  b\x1cc ΣΣ 1234"]
+    texts = ["End. END, end., 3. é. a.b. ., . x<|ENDOFTEXT|> THE.", "THE End., don't. DON'T, I'M. n\u0303. İ. SS."]
+    texts += [*ODD_TEXTS, "It's THE end.\x0bA b <|endoftext|> x", "é ́a  b\x1cc ΣΣ 1234"]
     texts += [prose(rng, rng.randrange(1, 900)) for _ in range(40)]
     rows = pack(tokenized_pieces(documents(spark, texts), tokenizer_file, capacity=512), capacity=512).collect()
     plain = Tokenizer.from_file(tokenizer_file)
