@@ -56,15 +56,15 @@ class WordEncoder:
                 new = list(dict.fromkeys(words))
             # a full stop or comma after a letter or digit is a token of its own
             closed = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-            self._learn({*new, *(w[:-1] for w in closed), b".", b","} - {*closed} - known.keys())
+            plain = {*new, *(w[:-1] for w in closed), b".", b","}.difference(closed)
+            self._learn([w for w in plain if w not in known])
             for w in closed:
                 known[w] = known[w[:-1]] + known[w[-1:]]
         return b"".join(map(known.__getitem__, words))
 
-    def _learn(self, words: set[bytes]) -> None:
-        new = list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, e in zip(new, encoded):
+    def _learn(self, words: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        for word, e in zip(words, encoded):
             self.words[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
 
 
