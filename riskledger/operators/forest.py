@@ -9,7 +9,6 @@ class weights as a weight column.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.operators.scaler import ScalerStats, apply_scaler
+from riskledger.session import path_exists
 
 NUM_TREES = 100
 # Spark's deepest allowed tree; trees on this data stop well before it.
@@ -63,7 +63,7 @@ class ForestBundle:
     @staticmethod
     def load(path: str, spark: SparkSession) -> "ForestBundle":
         for part in ("scaler", "forest", "features"):
-            if not _exists(f"{path}/{part}"):
+            if not path_exists(spark, f"{path}/{part}"):
                 raise BundleError(f"model bundle part missing: {path}/{part}")
         scaler = ScalerStats.from_frame(spark.read.parquet(f"{path}/scaler"))
         forest = RandomForestClassificationModel.load(f"{path}/forest")
@@ -71,13 +71,6 @@ class ForestBundle:
         return ForestBundle(scaler, forest, list(meta["features"]), float(meta["threshold"]))
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    if "://" not in local:
-        return os.path.exists(local)
-    return True
-
-
 def class_weight_column(label: str, weights: dict[int, float]):
     expr = F.lit(None).cast("double")
     for c, w in weights.items():

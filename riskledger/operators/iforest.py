@@ -17,12 +17,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -68,6 +69,18 @@ class IsolationForestModel:
         return feat, thr, left, right, leaf_len
 
 
+def save(model: IsolationForestModel, path: str, spark: SparkSession) -> None:
+    meta = {"psi": model.psi, "offset": model.offset, "n_features": model.n_features}
+    spark.createDataFrame(model.nodes, NODE_SCHEMA).write.mode("overwrite").parquet(f"{path}/nodes")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+
+
+def load(path: str, spark: SparkSession) -> IsolationForestModel:
+    """The saved model; a missing part is an error."""
+    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    return IsolationForestModel(spark.read.parquet(f"{path}/nodes").toPandas(), **meta)
+
+
 def _grow(seed: int, max_depth: int, features: list[str]):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskledger.session import work_dir
 
 _PID = "_rl_pid"
+_MID = "_rl_mid"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,9 +83,11 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
     """1-based consecutive place of each row in a total order."""
-    out = prefix_sums(df, [], order, {name: F.lit(1).cast("bigint")}, inclusive=True,
-                      num_partitions=num_partitions)
-    return out
+    work_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order))
+    # numbered before the checkpoint, so the rows needn't be sorted or shuffled again
+    numbered = ranged.sortWithinPartitions(*order).withColumn(_MID, F.monotonically_increasing_id())
+    return _consecutive(numbered.checkpoint(eager=True), name)
 
 
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -105,12 +108,15 @@ def number_rows(df: DataFrame, name: str = "row_no") -> DataFrame:
     33 bits), and the partitions' row counts (one row per partition, a
     bounded broadcast) give the offsets.
     """
-    staged = df.withColumn("_rl_mid", F.monotonically_increasing_id()) \
-        .withColumn(_PID, F.shiftright("_rl_mid", 33).cast("int"))
+    return _consecutive(df.withColumn(_MID, F.monotonically_increasing_id()), name)
+
+
+def _consecutive(numbered: DataFrame, name: str) -> DataFrame:
+    """Turn the partition-wise numbers in ``_MID`` into consecutive ones from 1."""
+    staged = numbered.withColumn(_PID, F.shiftright(_MID, 33).cast("int"))
     counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rl_n"))
     offsets = counts.select(_PID, (F.sum("_rl_n").over(
         Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_rl_off"))
     out = staged.join(F.broadcast(offsets), _PID, "inner")
-    local = F.col("_rl_mid") - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return out.withColumn(name, F.coalesce(F.col("_rl_off"), F.lit(0)) + local + 1) \
-        .drop("_rl_mid", _PID, "_rl_off")
+    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
+    return out.withColumn(name, F.coalesce(F.col("_rl_off"), F.lit(0)) + local + 1).drop(_MID, _PID, "_rl_off")

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from riskledger.functions import features as FT
 from riskledger.params import PCA_FEATURES
+from riskledger.session import new_run_dir
 from riskledger.sources import card, tables
 
 
-def validate_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per line: the failing fields and validity. Fails early when Time or Amount is absent."""
-    return card.with_validation(tables.card_transactions(spark, data_dir)).select("line_no", "valid", "bad_fields")
+def validate_card_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per line: the failing fields and validity. Fails early when Time or Amount is absent.
+
+    Invalid rows go whole, with their failing fields, to ``quarantine/`` below
+    ``out_dir`` (default: a fresh folder in the shared working folder).
+    """
+    rows = tables.card_transactions(spark, data_dir)
+    card.quarantined_rows(rows).drop("valid") \
+        .write.mode("overwrite").parquet(f"{out_dir or new_run_dir(spark, 'card_rows')}/quarantine")
+    return card.with_validation(rows).select("line_no", "valid", "bad_fields")
 
 
 VALIDATE_CARD_ROWS_SQL = """

@@ -72,10 +72,11 @@ def alert_final_state(applied: DataFrame) -> DataFrame:
 
 
 def alert_lifecycle_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each alert's final state after its status requests; rejected events and audit rows written.
+    """Each alert's final state after its status requests; alerts, rejected events and audit rows written.
 
     Writes below ``out_dir`` (default: a fresh folder in the shared working
-    folder): ``rejected_events/`` with a reason (unknown_alert,
+    folder): ``alerts/``, the alert table with the new statuses and update
+    times, ``rejected_events/`` with a reason (unknown_alert,
     unknown_status, illegal_move) and ``audit_logs/`` with one
     ALERT_STATUS_CHANGE row per accepted event.
     """
@@ -86,6 +87,9 @@ def alert_lifecycle_apply(spark: SparkSession, data_dir: str, out_dir: str | Non
     if out_dir is None:
         work_dir(spark)
         out_dir = new_run_dir(spark, "lifecycle")
+    alerts.drop("status", "updated_at").join(
+        final.select(F.col("alert_id").alias("id"), "status", "updated_at"), "id").select(*alerts.columns) \
+        .write.mode("overwrite").parquet(f"{out_dir}/alerts")
     marks = applied.select("alert_id", F.col("t1.event_id").alias("e1"), F.col("t2.event_id").alias("e2"))
     tagged = events.join(marks, "alert_id", "left").join(
         alerts.select(F.col("id").alias("alert_id"), F.lit(True).alias("known")), "alert_id", "left")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from riskledger.functions import rules
 from riskledger.operators import vendors as V
 from riskledger.params import DEFAULT_PARAMS, RiskParams
-from riskledger.session import new_run_dir, stored_table, work_dir
+from riskledger.session import new_run_dir, path_exists, stored_table, work_dir
 from riskledger.sources import tables
+from riskledger.sources.sinks import write_once
 
 
 def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
@@ -297,6 +298,9 @@ def _append_new(rows: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- state refresh
 
+VENDOR_STATS = ("vendor_key string, n long, f long, a long, max_tx_at timestamp, max_alert_at timestamp, "
+                "first struct<created_at: timestamp, prediction_id: long, vendor_id: string>")
+
 
 def vendor_batch_stats(preds_with_tx: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per vendor key: predictions n, frauds f, alerted predictions a, latest times, first spelling.
@@ -315,7 +319,14 @@ def vendor_batch_stats(preds_with_tx: DataFrame, alerts: DataFrame) -> DataFrame
                  F.count_if(F.col("alert_at").isNotNull()).alias("a"),
                  F.max("created_at").alias("max_tx_at"),
                  F.max("alert_at").alias("max_alert_at"),
-                 F.min_by(F.struct("vendor_id", "created_at"), F.struct("created_at", "prediction_id")).alias("first")))
+                 F.min(F.struct("created_at", "prediction_id", "vendor_id")).alias("first")))
+
+
+def add_up_vendor_stats(stats: DataFrame) -> DataFrame:
+    """The stats of several batches as one row per vendor key, in whatever order the batches came."""
+    return stats.groupBy("vendor_key").agg(
+        *[F.sum(c).alias(c) for c in ("n", "f", "a")], F.max("max_tx_at").alias("max_tx_at"),
+        F.max("max_alert_at").alias("max_alert_at"), F.min("first").alias("first"))
 
 
 def merge_vendor_stats(profiles: DataFrame, stats: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -330,7 +341,7 @@ def merge_vendor_stats(profiles: DataFrame, stats: DataFrame, params: RiskParams
     old_t = F.col("total_transactions_count")
     hit = n > 0
     updated = j.select(
-        "vendor_id", "name", "reputation_score", "is_blacklisted", "is_watchlist",
+        "id", "vendor_id", "name", "reputation_score", "is_blacklisted", "is_watchlist",
         F.when(hit, F.col("historical_alerts_count") + F.col("a")).otherwise(F.col("historical_alerts_count"))
         .alias("historical_alerts_count"),
         F.when(hit, old_t + n).otherwise(old_t).alias("total_transactions_count"),
@@ -340,9 +351,10 @@ def merge_vendor_stats(profiles: DataFrame, stats: DataFrame, params: RiskParams
         .alias("last_transaction_at"),
         F.when(hit, F.greatest("last_alert_at", "max_alert_at")).otherwise(F.col("last_alert_at"))
         .alias("last_alert_at"),
-        "created_at")
+        "created_at", "updated_at")
     known = prof.select("vendor_key").where(F.col("vendor_key").isNotNull()).distinct()
     fresh = stats.join(known, "vendor_key", "left_anti").select(
+        F.xxhash64("vendor_key").alias("id"),
         F.col("first.vendor_id").alias("vendor_id"),
         F.col("first.vendor_id").alias("name"),
         F.lit(params.auto_vendor_reputation).alias("reputation_score"),
@@ -353,18 +365,43 @@ def merge_vendor_stats(profiles: DataFrame, stats: DataFrame, params: RiskParams
         (F.col("f") / F.col("n")).alias("historical_fraud_rate"),
         F.col("max_tx_at").alias("last_transaction_at"),
         F.col("max_alert_at").alias("last_alert_at"),
-        F.col("first.created_at").alias("created_at"))
+        F.col("first.created_at").alias("created_at"),
+        F.lit(None).cast("timestamp").alias("updated_at"))
     return updated.unionByName(fresh)
 
 
-def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """Vendor profiles after folding in every prediction and its alerts."""
+def write_vendor_table(spark: SparkSession, out: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Bring ``vendor_profiles/`` below ``out`` up to date, and return its profile columns.
+
+    The table is the profiles in ``starting_profiles/`` plus everything in
+    ``vendor_stats/``, where each batch has its own folder. It is built anew from
+    both, so a stop half-way is mended by the next call.
+    """
+    stats = (spark.read.schema(VENDOR_STATS).parquet(f"{out}/vendor_stats") if path_exists(spark, f"{out}/vendor_stats")
+             else spark.createDataFrame([], VENDOR_STATS))
+    merge_vendor_stats(spark.read.parquet(f"{out}/starting_profiles"), add_up_vendor_stats(stats), params) \
+        .write.mode("overwrite").parquet(f"{out}/vendor_profiles")
+    return spark.read.parquet(f"{out}/vendor_profiles").drop("id", "updated_at")
+
+
+def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS,
+                         out_dir: str | None = None, run_id: str = "first") -> DataFrame:
+    """Vendor profiles after folding in every prediction and its alerts.
+
+    The vendor table is kept below ``out_dir`` (default: a fresh folder in the
+    shared working folder). It starts from the profiles that the first run
+    finds; each further ``run_id`` adds its predictions, and a ``run_id`` that
+    was applied before adds nothing.
+    """
+    work_dir(spark)
+    out = out_dir or new_run_dir(spark, "vendors")
+    write_once(tables.vendor_profiles(spark, data_dir), f"{out}/starting_profiles")
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("prediction_id"), "transaction_id", "is_fraud", "created_at")
     tx = tables.transactions(spark, data_dir, ["vendor_id"]).select(F.col("id").alias("tx_id"), "vendor_id")
     preds_with_tx = p.join(tx, p.transaction_id == tx.tx_id, "inner").drop("tx_id")
-    stats = vendor_batch_stats(preds_with_tx, tables.alerts(spark, data_dir))
-    return merge_vendor_stats(tables.vendor_profiles(spark, data_dir), stats, params)
+    write_once(vendor_batch_stats(preds_with_tx, tables.alerts(spark, data_dir)), f"{out}/vendor_stats/run={run_id}")
+    return write_vendor_table(spark, out, params)
 
 
 VENDOR_STATE_REFRESH_SQL = """

@@ -14,6 +14,7 @@ import hashlib
 import math
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,19 @@ from riskledger.sources import card, sinks, tables
 
 TEST_SHARE = 0.2
 SETTINGS = {"trees": RF.NUM_TREES, "depth": RF.MAX_DEPTH, "seed": SEED, "test_share": TEST_SHARE,
-            "iforest_trees": 100, "iforest_samples": 256, "contamination": 0.002, "version": 1}
+            "iforest_trees": 100, "iforest_samples": 256, "contamination": 0.002, "version": 2}
 
 
 @dataclass
 class TrainingRun:
     frame: DataFrame            # valid rows: line_no, is_fraud, posting_time, transaction_amount, features, split
     bundle: RF.ForestBundle
-    iforest: IF.IsolationForestModel
     path: str
 
+    @cached_property
+    def iforest(self) -> IF.IsolationForestModel:
+        return IF.load(f"{self.path}/isolation_forest", self.frame.sparkSession)
+
     @property
     def train(self) -> DataFrame:
         return self.frame.where(F.col("split") == "train")
@@ -121,11 +125,11 @@ def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> T
         weights = class_weights_from(train)
         forest = RF.train_forest(apply_scaler(train, stats), MODEL_FEATURES, "is_fraud", weights, seed=SEED)
         bundle = RF.ForestBundle(stats, forest, list(MODEL_FEATURES))
+        iforest = IF.fit(apply_scaler(train, stats), MODEL_FEATURES, "line_no", n_trees=SETTINGS["iforest_trees"],
+                         max_samples=SETTINGS["iforest_samples"], contamination=SETTINGS["contamination"], seed=SEED)
+        IF.save(iforest, f"{path}/isolation_forest", spark)
         bundle.save(path, spark)
-    train_scaled = apply_scaler(frame.where(F.col("split") == "train"), bundle.scaler)
-    iforest = IF.fit(train_scaled, MODEL_FEATURES, "line_no", n_trees=SETTINGS["iforest_trees"],
-                     max_samples=SETTINGS["iforest_samples"], contamination=SETTINGS["contamination"], seed=SEED)
-    run = TrainingRun(frame, bundle, iforest, path)
+    run = TrainingRun(frame, bundle, path)
     _RUNS[key] = run
     return run
 

@@ -111,3 +111,18 @@ def test_request_batches_job_writes(spark, sf_small, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine").count() == parsed.where("not valid").count()
     assert spark.read.parquet(f"{out}/audit_logs").count() == duck(sf_small).execute(
         "SELECT count(*) FROM request_batches").fetchall()[0][0]
+
+
+def test_invalid_card_rows_are_quarantined(spark, sf_mid, tmp_path):
+    rows = C.validate_card_rows(spark, sf_mid, out_dir=str(tmp_path)).where("not valid")
+    stored = spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "bad_fields")
+    assert sorted(map(tuple, stored.collect())) == sorted((r["line_no"], r["bad_fields"]) for r in rows.collect())
+
+
+def test_every_request_batch_is_audited(spark):
+    # request bodies made up for the test: no objects, one invalid object, no array
+    batches = spark.createDataFrame([(1, "[]"), (2, "[{}]"), (3, "no")], "batch_id long, payload string").selectExpr(
+        "*", "'u' AS user_id", "CAST(NULL AS string) AS ip_address", "timestamp'2024-01-01' AS received_at")
+    parsed = I.requests.parse_request_bodies(batches, keep=("user_id", "ip_address", "received_at"))
+    got = {r["id"]: json.loads(r["details"]) for r in I.batch_audit(batches, parsed).collect()}
+    assert got == {b: {"batch_id": b, "objects": n, "valid": 0} for b, n in [(1, 0), (2, 1), (3, 0)]}

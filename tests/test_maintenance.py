@@ -46,6 +46,10 @@ def test_lifecycle_equals_sequential_fold(spark, request, which, tmp_path):
             assert g["updated_at"] is None
         else:
             assert g["updated_at"].replace(tzinfo=None) == upd.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    stored = spark.read.parquet(f"{tmp_path}/alerts")
+    assert stored.columns == spark.read.parquet(f"{data_dir}/alerts.parquet").columns
+    assert {r["id"]: (r["status"], r["updated_at"]) for r in stored.collect()} == \
+        {aid: (g["status"], g["updated_at"]) for aid, g in got.items()}
     rejected = spark.read.parquet(f"{tmp_path}/rejected_events").count()
     audits = spark.read.parquet(f"{tmp_path}/audit_logs").count()
     known_events = sum(len(v) for k, v in by_alert.items() if k in want)

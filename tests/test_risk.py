@@ -212,3 +212,20 @@ def test_alerts_and_new_vendors_are_stored_once(spark, sf_small, tmp_path):
     assert (stored.count(), profiles.count()) == (n, vendors) and n > 0
     assert set(stored.columns) == set(spark.read.parquet(f"{sf_small}/alerts.parquet").columns)
     assert set(profiles.columns) == set(spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").columns)
+
+
+def test_a_run_counts_once_in_the_vendor_table(spark, sf_small, tmp_path):
+    out = str(tmp_path)
+
+    def total():
+        return spark.read.parquet(f"{out}/vendor_profiles").agg(F.sum("total_transactions_count")).first()[0]
+
+    K.vendor_state_refresh(spark, sf_small, out_dir=out)
+    once = total()
+    K.vendor_state_refresh(spark, sf_small, out_dir=out)
+    assert total() == once
+    before = spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").agg(F.sum("total_transactions_count")).first()[0]
+    K.vendor_state_refresh(spark, sf_small, out_dir=out, run_id="second")
+    assert total() - once == once - before > 0
+    stored = spark.read.parquet(f"{out}/vendor_profiles")
+    assert set(stored.columns) == set(spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").columns)
