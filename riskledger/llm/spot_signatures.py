@@ -4,14 +4,20 @@ Very common words mark spots in running text. Each spot's signature is the
 common word with the chain of content words that follows it, so navigation,
 lists and other text without such words hardly counts. A document's fingerprint
 is the set of its signatures, and two documents are compared by the Jaccard
-likeness of their sets, which the sizes of the sets bound from above.
+likeness of their sets, which the sizes of the sets bound from above. To find
+all alike documents, sets are partitioned by size and meet only in their own
+partition and the next, through their rarest signatures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.llm.common import keep
+
 #: Spots are marked by these: frequent articles and verbs of English, German, French and Spanish.
 ANCHORS = ["a", "the", "is", "was", "der", "die", "das", "ist", "le", "la", "les", "est", "el", "los", "es", "un"]
 #: Words that no chain holds, besides the anchors.
@@ -20,6 +26,8 @@ COMMON = ["and", "of", "to", "in", "that", "it", "for", "on", "be", "with", "as"
           "de", "et", "en", "que", "une", "pour", "dans", "qui", "par", "sur", "au", "y", "las", "del", "se", "por", "con",
           "para", "una", "su", "no"]
 CHAIN_WORDS = 3
+#: From this Jaccard likeness on, documents are near-duplicates.
+LEAST_LIKENESS = 0.8
 
 
 def _add_signatures(table: DataFrame, text: str, name: str) -> DataFrame:
@@ -83,3 +91,46 @@ def compare_texts(table: DataFrame, text: str, others: dict[str, str]) -> DataFr
         added[f"{name}_fingerprint"] = fingerprint_text(F.col(f"_{name}"))
         added[f"near_{name}"] = likeness(F.col("_own"), F.col(f"_{name}"))
     return table.withColumns(added).drop("_own", *[f"_{name}" for name in others])
+
+
+def similar_documents(docs: DataFrame, least: float = LEAST_LIKENESS) -> tuple[DataFrame, DataFrame]:
+    """All documents whose sets of signatures are alike by ``least`` (above 0) or more.
+
+    ``docs`` has doc_id and text. Documents with equal sets form a class named by
+    their smallest doc_id. Returned are the members (doc_id, class_id) and the
+    links between classes (a, b, likeness; a < b), so copies aren't expanded into
+    pairs. Empty and null texts form one class without links; rows without a
+    doc_id take no part.
+
+    Sets of such likeness differ in size by a factor of 1 / ``least`` at most, so
+    with partitions that wide each set need only meet those of its own and the
+    next. They also share a signature among the rarest of either: all but
+    ``least`` of a set, and one more.
+    """
+    marked = _add_signatures(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", "spots")
+    marked = keep(marked.select("doc_id", "spots", F.sha2(fingerprint_text(F.col("spots")), 256).alias("print")), "spots")
+    classes = keep(marked.groupBy("print").agg(F.min("doc_id").alias("class_id"), F.first("spots").alias("spots")),
+                   "spot-classes")
+    members = marked.select("doc_id", "print").join(classes.select("print", "class_id"), "print").drop("print")
+
+    each = classes.select("class_id", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
+    often = each.groupBy("spot").agg(F.count("*").alias("often")).where("often > 1")  # one of a kind links nothing
+    # a set's unshared signatures are its rarest: they aren't listed, but take up places among the rarest
+    shared = (each.join(often, "spot").groupBy("class_id", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("often", "spot"))).alias("spots")))
+    unshared = F.col("size") - F.size("spots")
+    rarest = F.col("size") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1 - unshared
+    width = -math.log(least) * 1.001 if least < 1 else 0.001  # a little wider, against rounding
+    met = keep(shared.where(rarest > 0).select(
+        "class_id", "size", F.floor(F.log("size") / width).alias("part"),
+        F.explode(F.slice("spots", F.lit(1), rarest)["spot"]).alias("spot")), "rare-spots")
+    larger = met.select(F.col("class_id").alias("b"), F.col("size").alias("b_size"), "spot",
+                        F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    met = met.withColumnsRenamed({"class_id": "a", "size": "a_size"}).join(larger, ["part", "spot"])
+    fits = (F.struct("a_size", "a") < F.struct("b_size", "b")) & (F.col("a_size") >= F.col("b_size") * least - 1e-9)
+    pairs = met.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sets = classes.select("class_id", "spots")
+    links = (pairs.join(sets.toDF("a", "a_spots"), "a").join(sets.toDF("b", "b_spots"), "b")
+             .select("a", "b", likeness(F.col("a_spots"), F.col("b_spots"), least).alias("likeness"))
+             .where(F.col("likeness") >= least))
+    return members, links

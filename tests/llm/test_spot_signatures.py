@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from riskledger.llm.spot_signatures import compare_texts
+import random
+from itertools import combinations
+
+from riskledger.llm.spot_signatures import compare_texts, similar_documents
+
+from .helpers import ODD_TEXTS, documents
 
 TEXT = "The river bank was flooded early. A boat is moored near the bridge. The keeper was asleep."
 
@@ -18,3 +23,30 @@ def test_likeness(spark):
     assert near[2:] == [0, 1, 0, 1, 1, 0], near
     assert all((r["fingerprint"] == r["other_fingerprint"]) == (r["near_other"] == 1) for r in rows)
     assert compare_texts(table.limit(0), "text", {"other": "other"}).count() == 0
+
+
+def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS, "", TEXT, TEXT]
+    for _ in range(12):
+        base = [f"The {rng.randrange(999)} w{rng.randrange(999)} end." for _ in range(rng.choice([5, 10, 40, 90]))]
+        for edits in (0, 0, 1, 2, 4, 9):
+            own = list(base)
+            for _ in range(edits):
+                own[rng.randrange(len(own))] = f"The {rng.randrange(999)} new."
+            texts.append(" ".join(own + own[:edits // 2]))
+    docs = documents(spark, texts)
+    prints = compare_texts(docs, "text", {}).select("doc_id", "fingerprint").collect()
+    first = {}
+    for r in sorted(prints):
+        first.setdefault(r["fingerprint"], r["doc_id"])
+    sets = {i: {f[k:k + 8] for k in range(0, len(f), 8)} for f, i in first.items() if f}
+    want = {}
+    for a, b in combinations(sorted(sets), 2):
+        near = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if near >= 0.8:
+            want[a, b] = near
+    members, links = similar_documents(docs)
+    assert {r["doc_id"]: r["class_id"] for r in members.collect()} == {r["doc_id"]: first[r["fingerprint"]] for r in prints}
+    assert {(r["a"], r["b"]): r["likeness"] for r in links.collect()} == want and len(want) > 10
+    assert [t.count() for t in similar_documents(docs.limit(0))] == [0, 0]
