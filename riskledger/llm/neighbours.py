@@ -31,8 +31,8 @@ TARGET_RECALL = 0.97
 def _graph(x: np.ndarray, k: int) -> np.ndarray:
     """The k nearest neighbours, by inner product, of every row."""
     out = []
-    for i in range(0, len(x), 1024):
-        scores = x[i:i + 1024] @ x.T
+    for i in range(0, len(x), 128):  # few rows at a time: each takes three numbers for every vector
+        scores = x[i:i + 128] @ x.T
         scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
         out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
@@ -165,7 +165,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS)
     """The k nearest other rows found for every row where ``is_query`` holds: query_id, rank, vec_id, score.
 
     Nearness is the inner product in double precision, ties go to the smaller
-    vec_id. The router is fitted on ``SAMPLE_VECTORS`` distinct vectors at
+    vec_id. The router is fitted on a hash sample of ``SAMPLE_VECTORS`` vectors at
     most, all others are filed by it. Equal vectors are filed and searched
     once: of each, only the k + 1 smallest ids can be among the k nearest.
     """
@@ -177,12 +177,18 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS)
     distinct = (rows.withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
                 .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     distinct = keep(distinct, "distinct-vectors")
-    sample = distinct.orderBy(F.xxhash64("embedding"), F.col("ids")[0]).limit(SAMPLE_VECTORS).select("embedding").collect()
+    # picked by hash, since a sorted limit would send that many rows of every partition to the driver
+    total = distinct.count()
+    share = min(1.0, 0.9 * SAMPLE_VECTORS / max(total, 1)) if total > SAMPLE_VECTORS else 1.0
+    chosen = F.pmod(F.xxhash64("embedding"), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = distinct.where(chosen).orderBy(F.xxhash64("embedding"), F.col("ids")[0]).select("embedding").toArrow()
     empty = "query_id long, rank int, vec_id long, score double"
-    if not sample:
+    if not total:
         return spark.createDataFrame([], empty)
-    count = min(MAX_PARTS, math.ceil(distinct.count() / VECTORS_PER_PART))
-    router = fit_router(np.array([r[0] for r in sample], float), count, k)
+    vectors = sample["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    vectors = vectors.astype(float).reshape(sample.num_rows, -1)
+    count = min(MAX_PARTS, math.ceil(total / VECTORS_PER_PART))
+    router = fit_router(vectors, count, k)
     filed = keep(distinct.withColumn("part", router.part(F.col("embedding"))), "filed-vectors")
     # a part with more vectors than others is searched in more blocks; at most MAX_PARTS rows
     blocks = {r["part"]: math.ceil(r["count"] / BLOCK_VECTORS) for r in filed.groupBy("part").count().collect()}
