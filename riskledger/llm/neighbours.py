@@ -129,7 +129,7 @@ def fit_router(sample: np.ndarray, count: int, k: int = NEIGHBOURS, target: floa
 
 def _search(k: int):
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        """Of one block of vectors, the k that come first for every query."""
+        """Of one block of vectors, the k that come first for every query and score at least its ``least``."""
         out = []
         if len(queries) and len(vectors):
             x, ids = np.stack(vectors["embedding"].to_numpy()).astype(float), vectors["ids"].to_numpy()
@@ -137,9 +137,9 @@ def _search(k: int):
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at:at + 512]
                 scores = np.stack(part["embedding"].to_numpy()).astype(float) @ x.T
-                for q, s in zip(part["query"], scores):
+                for q, least, s in zip(part["query"], part["least"], scores):
                     cut = np.partition(s, len(s) - k)[len(s) - k] if len(s) > k else -np.inf
-                    best = np.flatnonzero(s >= cut)
+                    best = np.flatnonzero(s >= max(cut, least))
                     for i in best[np.lexsort((first[best], -s[best]))][:k]:
                         out.append((q, ids[i], s[i]))
         return pd.DataFrame(out, columns=["query", "ids", "score"])
@@ -147,6 +147,33 @@ def _search(k: int):
     return search
 
 
+def _blocks(rows: DataFrame) -> Column:
+    """Into how many blocks of ``BLOCK_VECTORS`` the rows of column ``part`` go; 0 for a part without any."""
+    sizes = {r["part"]: math.ceil(r["count"] / BLOCK_VECTORS) for r in rows.groupBy("part").count().collect()}
+    # at most MAX_PARTS entries; -1 is no part, but keeps the map from being empty
+    return F.coalesce(F.create_map(*[F.lit(x) for item in {-1: 0, **sizes}.items() for x in item])[F.col("part")], F.lit(0))
+
+
+def _block(row_id: Column, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(row_id), blocks).cast("int")
+
+
+def _candidates(queries: DataFrame, parts: Column, filed: DataFrame, blocks: Column, k: int) -> DataFrame:
+    """The k best of every block in the given parts: query, ids, score.
+
+    Every block of queries meets every block of vectors of its parts, so that no
+    task holds more than one block of each, however many share a part.
+    """
+    routed = queries.withColumn("part", F.explode(parts)).where(blocks > 0)
+    asking = _blocks(routed)
+    routed = (routed.withColumn("asking", _block(F.col("query"), asking))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    offered = filed.where(asking > 0).withColumn("asking", F.explode(F.sequence(F.lit(0), asking - 1)))
+    keys = ["part", "asking", "block"]
+    return (routed.groupBy(*keys).cogroup(offered.groupBy(*keys))
+            .applyInPandas(_search(k), "query long, ids array<long>, score double"))
+
+
 def usable_vectors(table: DataFrame) -> DataFrame:
     """Distinct vec_id and embedding that can be compared.
 
@@ -190,16 +217,17 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS)
     count = min(MAX_PARTS, math.ceil(total / VECTORS_PER_PART))
     router = fit_router(vectors, count, k)
     filed = keep(distinct.withColumn("part", router.part(F.col("embedding"))), "filed-vectors")
-    # a part with more vectors than others is searched in more blocks; at most MAX_PARTS rows
-    blocks = {r["part"]: math.ceil(r["count"] / BLOCK_VECTORS) for r in filed.groupBy("part").count().collect()}
-    of_part = F.create_map(*[F.lit(x) for item in blocks.items() for x in item])
-    filed = filed.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), of_part[F.col("part")]).cast("int"))
+    blocks = _blocks(filed)
+    filed = filed.withColumn("block", _block(F.col("ids")[0], blocks))
     asked = rows.where(is_query)
-    heads = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    routed = (heads.withColumn("part", F.explode(router.parts(F.col("embedding"))))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce(of_part[F.col("part")], F.lit(1)) - 1))))
-    found = (routed.groupBy("part", "block").cogroup(filed.groupBy("part", "block"))
-             .applyInPandas(_search(k + 1), "query long, ids array<long>, score double"))
+    heads = keep(asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
+                 .withColumn("parts", router.parts(F.col("embedding"))), "queries")
+    # what the most probable part holds sets the score that candidates from the others must reach
+    lowest = F.lit(float("-inf"))
+    near = keep(_candidates(heads.withColumn("least", lowest), F.slice("parts", 1, 1), filed, blocks, k + 1), "near")
+    least = near.groupBy("query").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k)).alias("least"))
+    bounded = heads.join(least, "query", "left").withColumn("least", F.coalesce("least", lowest))
+    found = near.unionByName(_candidates(bounded, F.slice("parts", 2, router.probes), filed, blocks, k + 1))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     first = (found.select("query", "score", F.explode("ids").alias("vec_id")).withColumn("n", F.row_number().over(best))
              .where(F.col("n") <= k + 1).groupBy("query")
