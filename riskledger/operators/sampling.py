@@ -1,11 +1,9 @@
 """Seeded samples without replacement, exact in size, independent of layout.
 
 Every row gets the priority ``xxhash64(seed, key)``; the sample is the n
-rows of smallest (priority, key). Rather than sort the table, a threshold
-on the priority first keeps about ``oversample * n`` candidates (a map-side
-filter); the n smallest are then taken among them. When the candidates fall
-short of n the threshold is widened, so the result is always the exact n
-smallest.
+rows of smallest (priority, key). A histogram of the top 16 priority bits (at
+most 65,536 rows) tells in which bucket the n-th row lies: rows of lower buckets
+are in the sample, and only the rows of that bucket are sorted.
 """
 
 from __future__ import annotations
@@ -13,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.ordering import with_positions
-
-_SPAN = 2 ** 64
-_LOW = -(2 ** 63)
-_HIGH = 2 ** 63 - 1
-# samples up to this size are merged by a bounded top-k; larger ones are
-# numbered by the range-partitioned position operator
-TOP_K_LIMIT = 100_000
+BUCKET_BITS = 16
 
 
 def priority(seed: int, key: Column | str) -> Column:
@@ -28,24 +19,16 @@ def priority(seed: int, key: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), k)
 
 
-def seeded_sample(df: DataFrame, key: str, n: int, seed: int, oversample: float = 3.0) -> DataFrame:
+def seeded_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows, chosen uniformly by the seeded hash of ``key``."""
-    prio = priority(seed, key)
-    staged = df.withColumn("_rl_prio", prio)
-    total = staged.count()
     if n <= 0:
         return df.limit(0)
-    if n >= total:
-        return df
-    frac = min(1.0, oversample * n / total + 64.0 / total)
-    while True:
-        cut = _HIGH if frac >= 1.0 else int(_LOW + frac * _SPAN)
-        cand = staged.where(F.col("_rl_prio") <= F.lit(cut))
-        if frac >= 1.0 or cand.count() >= n:
-            break
-        frac = min(1.0, frac * 4)
-    if n <= TOP_K_LIMIT:
-        out = cand.orderBy("_rl_prio", key).limit(n)
-    else:
-        out = with_positions(cand, ["_rl_prio", key], name="_rl_pos").where(F.col("_rl_pos") <= n).drop("_rl_pos")
-    return out.drop("_rl_prio")
+    staged = df.withColumn("_rl_prio", priority(seed, key))
+    bucket = F.shiftright("_rl_prio", 64 - BUCKET_BITS)
+    left = n
+    for r in sorted(staged.groupBy(bucket.alias("bucket")).count().collect()):
+        if r["count"] >= left:
+            edge = staged.where(bucket == r["bucket"]).orderBy("_rl_prio", key).limit(left)
+            return staged.where(bucket < r["bucket"]).unionByName(edge).drop("_rl_prio")
+        left -= r["count"]
+    return df

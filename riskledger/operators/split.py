@@ -9,7 +9,7 @@ floor of its share plus, by largest remainder, at most one more row, so
 The cut is found from a histogram of the top 16 priority bits per class
 (at most classes x 65536 rows, a bounded table): rows below the cut bucket
 are test, rows above are train, and only the rows of the cut bucket are
-ranked. No global sort, no per-class window over the whole class.
+ranked, to find the last test row that all others are compared with. No global sort, no per-class window over the whole class.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     """Append ``split`` = 'train' / 'test'; exact sizes, reproducible on any layout."""
     prio = F.xxhash64(F.lit(seed), F.col(key))
     bucket = F.shiftrightunsigned(prio, 64 - BUCKET_BITS)
+    # ``key`` is unique, so (priority, key) orders the rows of a class without ties
     staged = df.withColumn("_rl_prio", prio).withColumn("_rl_bucket", bucket)
     hist = staged.groupBy(label, "_rl_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     per_class: dict[int, dict[int, int]] = {}
@@ -60,16 +61,21 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
         cuts[c] = (cut, take)
     if not cuts:
         return df.withColumn(split_col, F.lit("train"))
-    cut_col = F.lit(None).cast("bigint")
-    take_col = F.lit(None).cast("bigint")
-    for c, (cut, take) in cuts.items():
-        cut_col = F.when(F.col(label) == c, F.lit(cut)).otherwise(cut_col)
-        take_col = F.when(F.col(label) == c, F.lit(take)).otherwise(take_col)
-    staged = staged.withColumn("_rl_cut", cut_col).withColumn("_rl_take", take_col)
-    edge = staged.where(F.col("_rl_bucket") == F.col("_rl_cut"))
+    at_cut = F.lit(False)
+    for c, (cut, _) in cuts.items():
+        at_cut = at_cut | ((F.col(label) == c) & (F.col("_rl_bucket") == cut))
     w = Window.partitionBy(label).orderBy("_rl_prio", key)
-    ranked = edge.select(key, (F.row_number().over(w) <= F.col("_rl_take")).alias("_rl_in"))
-    joined = staged.join(ranked, key, "left")
-    is_test = (F.col("_rl_bucket") < F.col("_rl_cut")) | F.coalesce(F.col("_rl_in"), F.lit(False))
-    out = joined.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
-    return out.drop("_rl_prio", "_rl_bucket", "_rl_cut", "_rl_take", "_rl_in")
+    last = F.lit(False)
+    for c, (_, take) in cuts.items():
+        last = last | ((F.col(label) == c) & (F.col("_rl_place") == take))
+    # the last test row of each class
+    ends = staged.where(at_cut).select(label, key, "_rl_prio").withColumn("_rl_place", F.row_number().over(w)).where(last).collect()
+    is_test = F.lit(False)
+    for r in ends:
+        cut, place = cuts[r[label]][0], F.struct(F.col("_rl_prio"), F.col(key))
+        end = F.struct(F.lit(r["_rl_prio"]).cast("long").alias("_rl_prio"),
+                       F.lit(r[key]).cast(df.schema[key].dataType).alias(key))
+        is_test = is_test | ((F.col(label) == r[label])
+                             & ((F.col("_rl_bucket") < cut) | ((F.col("_rl_bucket") == cut) & (place <= end))))
+    out = staged.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    return out.drop("_rl_prio", "_rl_bucket")

@@ -315,6 +315,7 @@ def score_card_upload(spark: SparkSession, data_dir: str, out_dir: str | None =
                         bands.is_fraud("anomaly_score").alias("is_fraud"),
                         bands.risk_level("anomaly_score").alias("risk_level"))
     if write:
+        out = out.checkpoint(eager=True)  # scored once for the sort, the file and the result
         out_dir = out_dir or new_run_dir(spark, "upload")
         sinks.write_csv(out.orderBy("line_no").select(
             F.col("posting_time").alias("Time"), F.col("transaction_amount").alias("Amount"),
@@ -331,8 +332,9 @@ def feature_attribution(spark: SparkSession, data_dir: str, sample_size: int = 3
     """
     run = training_run(spark, data_dir)
     sample = sampling.seeded_sample(run.test, "line_no", sample_size, seed)
-    # each task walks every tree once for all its rows, so fuller tasks are cheaper
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(sample_size / 64)))
+    # each task walks every tree once for all its rows, so fuller tasks are cheaper, up to 4,096 rows
+    tasks = max(1, math.ceil(sample_size / 4096),
+                min(spark.sparkContext.defaultParallelism, math.ceil(sample_size / 64)))
     scaled = apply_scaler(sample, run.bundle.scaler).repartition(tasks, "line_no")
     trees = AT.forest_trees(spark, f"{run.path}/forest")
     attr = AT.attributions(scaled, trees, run.bundle.features, "line_no")
