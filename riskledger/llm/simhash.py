@@ -129,12 +129,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     only where no other row of their group has one.
     """
     groups = near_duplicate_groups(docs, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.count("*").alias("copies"))
-    kept = keep(kept, "kept-documents")
-    left = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")),
-                     "left_semi")
-    return left.dropDuplicates(["doc_id"]) if kept.where("copies > 1").head(1) else left
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = keep(groups.groupBy("doc_id").agg(F.count_if(stays).alias("copies")), "document-ids")
+    # fewer documents go than stay: where the list of those is small enough to broadcast, no text is shuffled
+    gone = keep(ids.where("copies = 0").select(F.col("doc_id").alias("gone_id")), "dropped-documents")
+    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    return left.dropDuplicates(["doc_id"]) if ids.where("copies > 1").head(1) else left
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
