@@ -2,9 +2,11 @@
 
 Very common words mark spots in running text. Each spot's signature is the
 common word with the chain of content words that follows it, so navigation,
-lists and other text without such words hardly counts. A document's fingerprint
-is the set of its signatures, and two documents are compared by the Jaccard
-likeness of their sets, which the sizes of the sets bound from above. To find
+lists and other parts without such words hardly count. A text with too few spots
+to stand for it has the chains from all its content words as signatures instead.
+A document's fingerprint is the set of its signatures, and two documents are
+compared by the Jaccard likeness of their sets, which the sizes of the sets bound
+from above. To find
 all alike documents, sets are partitioned by size and meet only in their own
 partition and the next, through their rarest signatures.
 """
@@ -26,6 +28,9 @@ COMMON = ["and", "of", "to", "in", "that", "it", "for", "on", "be", "with", "as"
           "de", "et", "en", "que", "une", "pour", "dans", "qui", "par", "sur", "au", "y", "las", "del", "se", "por", "con",
           "para", "una", "su", "no"]
 CHAIN_WORDS = 3
+#: A text with fewer different spots than this, or less than one spot for so many content words, has too few.
+LEAST_SPOTS = 3
+WORDS_PER_SPOT = 20
 #: From this Jaccard likeness on, documents are near-duplicates.
 LEAST_LIKENESS = 0.8
 
@@ -41,18 +46,20 @@ def _add_signatures(table: DataFrame, text: str, name: str) -> DataFrame:
 
     def mark(word: Column, i: Column) -> Column:
         before = F.get(words, i - 1)
-        at_spot = F.coalesce(before.isin(ANCHORS), F.lit(True))  # the start of the text is a spot, too
         return F.when(~word.isin(["", *ANCHORS, *COMMON]),
-                      F.when(at_spot, F.concat(F.coalesce(before, F.lit("")), F.lit(" "), word)).otherwise(word))
+                      F.when(before.isin(ANCHORS), F.concat(before, F.lit(" "), word)).otherwise(word))
 
     table = table.withColumn(marked, F.filter(F.transform(words, mark), lambda x: x.isNotNull()))
 
     def chain(word: Column, i: Column) -> Column:
-        following = [F.substring_index(F.get(marked, i + k), " ", -1) for k in range(1, CHAIN_WORDS)]
-        return F.when(F.contains(word, F.lit(" ")), F.xxhash64(word, *following).bitwiseAND(0xFFFFFFFF))
-
-    spots = F.sort_array(F.array_distinct(F.filter(F.transform(marked, chain), lambda x: x.isNotNull())))
-    table = table.withColumn(name, spots)
+        return F.xxhash64(word, *[F.substring_index(F.get(marked, i + k), " ", -1) for k in range(1, CHAIN_WORDS)])
+
+    at_spot = F.transform(marked, lambda word, i: F.when(F.contains(word, F.lit(" ")), chain(word, i)))
+    anywhere = F.transform(marked, lambda word, i: chain(F.substring_index(word, " ", -1), i))
+    table = table.withColumn(name, F.filter(at_spot, lambda x: x.isNotNull()))
+    few = (F.size(F.array_distinct(name)) < LEAST_SPOTS) | (F.size(name) < F.size(marked) / WORDS_PER_SPOT)
+    table = table.withColumn(name, F.when(few, anywhere).otherwise(F.col(name)))
+    table = table.withColumn(name, F.sort_array(F.array_distinct(F.transform(name, lambda x: x.bitwiseAND(0xFFFFFFFF)))))
     whole = F.when(raw == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(raw).bitwiseAND(0xFFFFFFFF)))
     return table.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole)).drop(words, marked)
 

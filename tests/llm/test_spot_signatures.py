@@ -25,6 +25,16 @@ def test_likeness(spark):
     assert compare_texts(table.limit(0), "text", {"other": "other"}).count() == 0
 
 
+def test_all_of_a_text_without_anchors_counts(spark):
+    """Long lists that merely begin alike are unlike; one changed item changes little."""
+    items = [f"item{i}" for i in range(60)]
+    other, edited = items[:5] + [f"thing{i}" for i in range(55)], [*items[:30], "new", *items[31:]]
+    rows = [(" ".join(["The", *items]), " ".join(["The", *x])) for x in (other, edited)] + [(" ".join(items), " ".join(other))]
+    table = compare_texts(spark.createDataFrame(rows, "text string, other string"), "text", {"other": "other"})
+    near = [r["near_other"] for r in table.collect()]
+    assert near[0] < 0.1 and 0.8 < near[1] < 1 and near[2] < 0.1, near
+
+
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, "", TEXT, TEXT]
