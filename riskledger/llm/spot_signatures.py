@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures.
 
 Very common words mark spots in running text. Each spot's signature is the
-common word with the chain of content words that follows it, so navigation,
+common word with the chain of the next content words, so navigation,
 lists and other parts without such words hardly count. A text with too few spots
 to stand for it has the chains from all its content words as signatures instead.
 A document's fingerprint is the set of its signatures, and two documents are
@@ -44,19 +44,22 @@ def _add_signatures(table: DataFrame, text: str, name: str) -> DataFrame:
     raw = F.coalesce(F.col(text), F.lit(""))
     table = table.withColumn(words, F.split(F.lower(raw), r"[^\p{L}\p{N}]+"))
 
-    def mark(word: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
-        return F.when(~word.isin(["", *ANCHORS, *COMMON]),
-                      F.when(before.isin(ANCHORS), F.concat(before, F.lit(" "), word)).otherwise(word))
-
-    table = table.withColumn(marked, F.filter(F.transform(words, mark), lambda x: x.isNotNull()))
+    kept = F.transform(F.filter(words, lambda w: ~w.isin(["", *COMMON])),
+                       lambda w: F.when(w.isin(ANCHORS), F.concat(w, F.lit("+"))).otherwise(w))
+    # all anchors since the last content word are put before the next one: "is+the+town"
+    joined = F.regexp_replace(F.array_join(kept, " "), r"\+ ", "+")
+    table = table.withColumn(marked, F.filter(F.split(joined, " "), lambda w: (w != "") & ~F.endswith(w, F.lit("+"))))
 
     def chain(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *[F.substring_index(F.get(marked, i + k), " ", -1) for k in range(1, CHAIN_WORDS)])
+        return F.xxhash64(word, *[F.substring_index(F.get(marked, i + k), "+", -1) for k in range(1, CHAIN_WORDS)])
+
+    def chains(word: Column, i: Column) -> Column:
+        parts = F.split(word, r"\+")
+        anchors = F.slice(parts, F.lit(1), F.size(parts) - 1)
+        return F.transform(anchors, lambda a: chain(F.concat(a, F.lit(" "), F.element_at(parts, -1)), i))
 
-    at_spot = F.transform(marked, lambda word, i: F.when(F.contains(word, F.lit(" ")), chain(word, i)))
-    anywhere = F.transform(marked, lambda word, i: chain(F.substring_index(word, " ", -1), i))
-    table = table.withColumn(name, F.filter(at_spot, lambda x: x.isNotNull()))
+    anywhere = F.transform(marked, lambda word, i: chain(F.substring_index(word, "+", -1), i))
+    table = table.withColumn(name, F.flatten(F.transform(marked, chains)))
     few = (F.size(F.array_distinct(name)) < LEAST_SPOTS) | (F.size(name) < F.size(marked) / WORDS_PER_SPOT)
     table = table.withColumn(name, F.when(few, anywhere).otherwise(F.col(name)))
     table = table.withColumn(name, F.sort_array(F.array_distinct(F.transform(name, lambda x: x.bitwiseAND(0xFFFFFFFF)))))

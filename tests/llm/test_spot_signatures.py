@@ -35,6 +35,14 @@ def test_all_of_a_text_without_anchors_counts(spark):
     assert near[0] < 0.1 and 0.8 < near[1] < 1 and near[2] < 0.1, near
 
 
+def test_chains_pass_over_common_words_and_anchors(spark):
+    text = "Ann is in the town hall. Bob was of a good mind. Carl is to the left."
+    rows = [(text, text.replace("is in the town", "is the town")), (text, text.replace("is in the town", "the town"))]
+    table = compare_texts(spark.createDataFrame(rows, "text string, other string"), "text", {"other": "other"})
+    got = [(len(r["fingerprint"]) // 8, r["near_other"]) for r in table.collect()]
+    assert got == [(6, 1.0), (6, 5 / 6)], got
+
+
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, "", TEXT, TEXT]
