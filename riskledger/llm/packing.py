@@ -14,8 +14,10 @@ from __future__ import annotations
 import bisect
 import functools
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import pandas as pd
 import pyarrow as pa
@@ -34,38 +36,49 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
                     ("ids_crc32", pa.int64()), ("block", pa.int64()), ("place", pa.int64())])
 
 
-class WordEncoder:
-    """Token ids of a text as little-endian unsigned 32-bit integers.
+#: How the vocabulary writes the 256 bytes: printable ones as themselves, the others from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = iter(range(256, 512))
+BYTE_SIGNS = [chr(b if b in _PRINTABLE else next(_OTHERS)) for b in range(256)]
+SIGNS = string.punctuation.encode()
 
-    The vocabulary never joins characters across white space, so every
-    distinct word is encoded once and looked up afterwards.
+
+class WordEncoder(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, each found out when first asked for.
+
+    The vocabulary never joins characters across white space, nor letters with
+    other signs, so a text's ids are those of its words one after another.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[bytes, bytes] = {}
+        self.pieces = self.tokenizer.model
 
     def encode(self, text: str) -> bytes:
-        data, known = text.encode(), self.words
+        data = text.encode()
         # the vocabulary has no upper case; only its special tokens, like <|endoftext|>, are matched as written
-        words = (data if b"<|" in data else data.lower()).split()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) >= WORD_CACHE:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            # a full stop or comma after a letter or digit is a token of its own
-            closed = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-            plain = {*new, *(w[:-1] for w in closed), b".", b","}.difference(closed)
-            self._learn([w for w in plain if w not in known])
-            for w in closed:
-                known[w] = known[w[:-1]] + known[w[-1:]]
-        return b"".join(map(known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        for word, e in zip(words, encoded):
-            self.words[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+        return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= WORD_CACHE:
+            self.clear()
+        text, head = word.decode(), word.rstrip(SIGNS)
+        if b"<|" in word or text != text.lower() or not is_normalized("NFC", text):
+            ids = self._whole(text)
+        elif len(head) < len(word) and head.decode()[-1:].isalnum():
+            ids = self[head] + self[word[len(head):]]  # signs after a letter or digit are a run of their own
+        elif text.isalpha():
+            # one run of letters, as the vocabulary writes it
+            signs = text if text.isascii() else "".join(map(BYTE_SIGNS.__getitem__, word))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.pieces.tokenize(signs)])
+        else:
+            ids = self._whole(text)
+        self[word] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
 
 @functools.lru_cache(maxsize=1)
