@@ -4,9 +4,10 @@ A merge-based encoding is the one chain of pieces in which no two neighbours,
 encoded together, would come out otherwise. That makes it a best path: a chain
 weighs 0 if all its neighbours fit, and minus infinity if any do not. A giant document
 is cut into chunks anywhere. For each chunk, a transfer matrix tells which piece
-across its left edge leads to which piece across its right edge; the matrices of a
-document combine in (max, +) order by order, which fixes the pieces at all edges,
-and then every chunk finds its own pieces independently.
+across its left edge leads to which piece across its right edge. Matrices multiply in
+(max, +) and it doesn't matter which neighbours come first: spans of chunks are
+multiplied side by side, then their products. That fixes the pieces at the spans'
+edges, then at the chunks' edges, and every chunk finds its own pieces independently.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -25,6 +27,10 @@ from riskledger.llm.common import keep, read_table, ship_package
 CHUNK_CHARS = 32_768
 PIECE_CHARS = 16
 CACHE = 200_000
+#: Neighbouring chunks whose matrices are multiplied first, each such span in a task of its own.
+SPAN = 32
+#: Characters whose ids a task holds before it passes them on.
+CHARS_AT_ONCE = 1 << 20
 SPACE = "▁"
 Edge = tuple[int, int]  # start and end of a piece, relative to the edge that it reaches or crosses
 
@@ -144,16 +150,140 @@ class Chunk:
         return [i for p in reversed(pieces) for i in p]
 
 
-def combine(matrices: list[list[tuple[Edge | None, Edge]]]) -> list[tuple[Edge | None, Edge]]:
-    """The pieces across both edges of every chunk of a document.
+Matrix = list[tuple[Edge | None, Edge]]
 
-    Products of the first matrices show what can be reached at each edge; from the
-    document's end back, the chain that stays open is followed.
+
+def multiply(matrices: list[Matrix]) -> Matrix:
+    """The product of neighbouring matrices: which piece across the first left edge leads to which across the last right."""
+    return [(left, right) for left in dict.fromkeys(a for a, _ in matrices[0]) for right in _reached(matrices, left)[-1]]
+
+
+def _reached(matrices: list[Matrix], left: Edge | None) -> list[dict[Edge | None, None]]:
+    """The pieces that can be reached at each edge from ``left``."""
+    out = [{left: None}]
+    for matrix in matrices:
+        out.append({right: None for a, right in matrix if a in out[-1]})
+    return out
+
+
+def combine(matrices: list[Matrix], left: Edge | None = None, right: Edge | None = None) -> Matrix:
+    """The pieces across both edges of each part, given those across the outer edges.
+
+    Without ``right`` the last part ends with the document, where a piece ends too.
     """
-    reached: list[set] = [{None}]
+    reached = _reached(matrices, left)
+    right = right or next(e for e in reached[-1] if e[1] == 0)
+    path = []
+    for matrix, open_left in zip(reversed(matrices), reversed(reached[:-1])):
+        left = next(a for a, b in matrix if b == right and a in open_left)
+        path.append((left, right))
+        right = left
+    return path[::-1]
+
+
+def _flat(matrix: Matrix) -> list[list[int]]:
+    return [[*(a or (0, 0)), *b] for a, b in matrix]
+
+
+def _matrix(flat, first: bool) -> Matrix:
+    """A stored matrix; nothing lies across the left edge of a document's first part."""
+    return [(None if first else tuple(m[:2].tolist()), tuple(m[2:].tolist())) for m in flat]
+
+
+CHUNKS = "row long, doc_id long, chunk int, begin int, end int, text string"
+
+
+def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Ids of every document as the model encodes its whole text: doc_id, chunk, ids.
+
+    A document of up to ``chunk_chars`` characters has one chunk, a longer one
+    several, whose ids in the order of ``chunk`` are the document's. A null text
+    counts as empty and has no ids; repeated rows are encoded each.
+    """
+    ship_package(docs.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Short documents are encoded at once; of giant ones come the chunks, with the text around their edges."""
+        encoder = PieceEncoder(model)
+        names = ["row", "doc_id", "chunk", "begin", "end", "text", "ids"]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.int32())]
+        for batch in batches:
+            rows, held = [], 0
+            for row, doc_id, text in zip(*batch.columns):
+                row, doc_id, text = row.as_py(), doc_id.as_py(), text.as_py()
+                if len(text) < chunk_chars:
+                    rows.append((row, doc_id, 0, None, None, None, np.array(encoder.model.encode(text), np.int32)))
+                else:
+                    text = SPACE + text.replace(" ", SPACE)
+                    for n, at in enumerate(range(0, len(text), chunk_chars)):
+                        start, end = max(0, at - PIECE_CHARS), min(len(text), at + chunk_chars)
+                        rows.append((row, doc_id, n, at - start, end - start, text[start:end + PIECE_CHARS], None))
+                held += len(text)
+                if held > CHARS_AT_ONCE:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                    rows, held = [], 0
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    def transfers(self, left: list[Edge | None]) -> list[tuple[Edge | None, Edge]]:
+        """The entries of the transfer matrix that are 0: pairs of pieces across the left and the right edge."""
+        if self.first is None:
+            out = []
+            for edge in left:
+                ways, start = self._ways(edge)
+                if start >= self.end:  # the piece spans the whole chunk
+                    out.append((edge, (self.begin + edge[0] - self.end, self.begin + edge[1] - self.end)))
+                out += [(edge, (a - self.end, b - self.end)) for a, b in ways if b >= self.end]
+            return out
+        right = _chains(self.encoder, self.text, None, self.last, self.end)
+        ends = [(a - self.end, b - self.end) for a, b in right if b >= self.end]
+        return [(edge, e) for edge in left if self._leads_to_word(edge) for e in ends]
+
+    def _leads_to_word(self, edge: Edge | None) -> bool:
+        ways, start = self._ways(edge)
+        return start == self.first or any(b == self.first for _, b in ways)
+
+    def ids(self, left: Edge | None, right: Edge) -> list[int]:
+        """Ids of the pieces that begin in this chunk, given those across its edges."""
+        goal = self.end + right[0], self.end + right[1]
+        if self.first is None:
+            return self._trace(self._ways(left)[0], goal)
+        ways, start = self._ways(left)
+        head = [] if start == self.first else self._trace(ways, next(w for w in ways if w[1] == self.first))
+        tail = self._trace(_chains(self.encoder, self.text, None, self.last, self.end), goal)
+        return head + self.encoder.ids(self.text[self.first:self.last]) + tail
+
+    def _trace(self, before: dict, piece: tuple[int, int] | None) -> list[int]:
+        pieces = []
+        while piece in before:
+            pieces.append(self.encoder.piece(self.text[piece[0]:piece[1]]))
+            piece = before[piece]
+        return [i for p in reversed(pieces) for i in p]
+
+
+Matrix = list[tuple[Edge | None, Edge]]
+
+
+def multiply(matrices: list[Matrix]) -> Matrix:
+    """The product of neighbouring matrices: which piece across the first left edge leads to which across the last right."""
+    return [(left, right) for left in dict.fromkeys(a for a, _ in matrices[0]) for right in _reached(matrices, left)[-1]]
+
+
+def _reached(matrices: list[Matrix], left: Edge | None) -> list[dict[Edge | None, None]]:
+    """The pieces that can be reached at each edge from ``left``."""
+    out = [{left: None}]
     for matrix in matrices:
-        reached.append({right for left, right in matrix if left in reached[-1]})
-    right = next(e for e in reached[-1] if e[1] == 0)
+        out.append({right: None for a, right in matrix if a in out[-1]})
+    return out
+
+
+def combine(matrices: list[Matrix], left: Edge | None = None, right: Edge | None = None) -> Matrix:
+    """The pieces across both edges of each part, given those across the outer edges.
+
+    Without ``right`` the last part ends with the document, where a piece ends too.
+    """
+    reached = _reached(matrices, left)
+    right = right or next(e for e in reached[-1] if e[1] == 0)
     path = []
     for matrix, open_left in zip(reversed(matrices), reversed(reached[:-1])):
         left = next(a for a, b in matrix if b == right and a in open_left)
@@ -162,6 +292,15 @@ def combine(matrices: list[list[tuple[Edge | None, Edge]]]) -> list[tuple[Edge |
     return path[::-1]
 
 
+def _flat(matrix: Matrix) -> list[list[int]]:
+    return [[*(a or (0, 0)), *b] for a, b in matrix]
+
+
+def _matrix(flat, first: bool) -> Matrix:
+    """A stored matrix; nothing lies across the left edge of a document's first part."""
+    return [(None if first else tuple(m[:2].tolist()), tuple(m[2:].tolist())) for m in flat]
+
+
 CHUNKS = "row long, doc_id long, chunk int, begin int, end int, text string"
 
 
@@ -197,17 +336,26 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
             for row, n, begin, end, text in zip(*(c.to_pylist() for c in batch.columns)):
                 left = edges(encoder, text, begin) if n else [None]
                 found = Chunk(encoder, text, begin, end).transfers(left)
-                flat = [[*(a or (0, 0)), *b] for a, b in found]
                 yield pa.record_batch([pa.array([row], pa.int64()), pa.array([n], pa.int32()),
-                                       pa.array([flat], pa.list_(pa.list_(pa.int32())))], names=["row", "chunk", "matrix"])
+                                       pa.array([_flat(found)], pa.list_(pa.list_(pa.int32())))], names=["row", "chunk", "matrix"])
+
+    def join_parts(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        """One matrix for all chunks of a span."""
+        group = group.sort_values("chunk")
+        product = multiply([_matrix(m, n == 0) for n, m in zip(group["chunk"], group["matrix"])])
+        return pd.DataFrame({"row": [key[0]], "span": [key[1]], "matrix": [_flat(product)]})
+
+    def settle_spans(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("span")
+        path = combine([_matrix(m, n == 0) for n, m in zip(group["span"], group["matrix"])])
+        return pd.DataFrame({"row": group["row"].to_numpy(), "span": group["span"].to_numpy(), "outer": _flat(path)})
 
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
+    def settle_chunks(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("chunk")
-        matrices = [[(tuple(m[:2].tolist()) if n else None, tuple(m[2:].tolist())) for m in matrix]
-                    for n, matrix in zip(group["chunk"], group["matrix"])]
-        path = combine(matrices)
-        return pd.DataFrame({"row": group["row"].to_numpy(), "chunk": group["chunk"].to_numpy(),
-                             "edges": [[*(a or (0, 0)), *b] for a, b in path]})
+        outer, first = group["outer"].iloc[0], group["chunk"].iloc[0] == 0
+        (left, right), = _matrix([outer], first)
+        path = combine([_matrix(m, n == 0) for n, m in zip(group["chunk"], group["matrix"])], left, right)
+        return pd.DataFrame({"row": group["row"].to_numpy(), "chunk": group["chunk"].to_numpy(), "edges": _flat(path)})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
@@ -221,9 +369,13 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
                            F.coalesce("text", F.lit("")).alias("text"))
     parts = keep(numbered.mapInArrow(cut, f"{CHUNKS}, ids array<int>"), "text-chunks")
     giant = parts.where(F.col("text").isNotNull()).drop("ids")
-    matrices = (giant.select("row", "chunk", "begin", "end", "text").repartition("row", "chunk")
-                .mapInArrow(transfers, "row long, chunk int, matrix array<array<int>>"))
-    settled = matrices.groupBy("row").applyInPandas(settle, "row long, chunk int, edges array<int>")
+    matrices = keep(giant.select("row", "chunk", "begin", "end", "text").repartition("row", "chunk")
+                    .mapInArrow(transfers, "row long, chunk int, matrix array<array<int>>")
+                    .withColumn("span", F.floor(F.col("chunk") / SPAN).cast("int")), "transfers")
+    outer = (matrices.groupBy("row", "span").applyInPandas(join_parts, "row long, span int, matrix array<array<int>>")
+             .groupBy("row").applyInPandas(settle_spans, "row long, span int, outer array<int>"))
+    settled = (matrices.join(outer, ["row", "span"]).groupBy("row", "span")
+               .applyInPandas(settle_chunks, "row long, chunk int, edges array<int>"))
     traced = (giant.join(settled, ["row", "chunk"]).select("doc_id", "chunk", "begin", "end", "text", "edges")
               .mapInArrow(trace, "doc_id long, chunk int, ids array<int>"))
     return parts.where(F.col("text").isNull()).select("doc_id", "chunk", "ids").unionByName(traced)

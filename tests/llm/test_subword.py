@@ -8,6 +8,7 @@ import random
 import pytest
 import sentencepiece
 
+from riskledger.llm import subword
 from riskledger.llm.subword import decode, encode
 from tests.llm.helpers import documents, prose
 
@@ -21,7 +22,9 @@ def model() -> bytes:
         return f.read()
 
 
-def test_chunks_equal_the_whole(spark, model):
+def test_chunks_equal_the_whole(spark, model, monkeypatch):
+    monkeypatch.setattr(subword, "SPAN", 3)
+    monkeypatch.setattr(subword, "CHARS_AT_ONCE", 500)
     rng = random.Random(12)
     letters = "abcdeinorst" * 3 + "AZ09.,-\n\té你\U0001f600  "
     texts = [None, "", " ", "   two  spaces ", "a" * 700, " " * 333, "\n" * 200, "你好" * 150, "word"]
