@@ -203,7 +203,7 @@ def resolved_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def apply_vendor_changes(profiles: DataFrame, resolved: DataFrame, params=DEFAULT_PARAMS) -> DataFrame:
-    """The vendor table after the accepted requests (closed form per key)."""
+    """The vendor table, with all its columns, after the accepted requests (closed form per key)."""
     acc = resolved.where(F.col("accepted"))
     order = F.struct("requested_at", "change_id")
     last_cd = acc.where(F.col("op_u").isin("CREATE", "DELETE")).groupBy("key").agg(
@@ -219,14 +219,16 @@ def apply_vendor_changes(profiles: DataFrame, resolved: DataFrame, params=DEFAUL
     keyed = last_cd.join(latest, "key", "full")
     # stored rows whose key was never created or deleted again: updates apply in place
     kept = prof.join(keyed, "key", "left").where(F.col("cd").isNull()).select(
-        "vendor_id",
+        "id", "vendor_id", "last_transaction_at", "last_alert_at",
         F.coalesce("u_name", "name").alias("name"),
         F.coalesce("u_reputation_score", "reputation_score").alias("reputation_score"),
         F.coalesce("u_is_blacklisted", "is_blacklisted").alias("is_blacklisted"),
         F.coalesce("u_is_watchlist", "is_watchlist").alias("is_watchlist"),
         "historical_alerts_count", "total_transactions_count", "historical_fraud_rate", "created_at",
         F.coalesce("u_at", "updated_at").alias("updated_at"))
+    never = F.lit(None).cast("timestamp")
     created = keyed.where(F.col("cd.op_u") == "CREATE").select(
+        F.xxhash64("key").alias("id"), never.alias("last_transaction_at"), never.alias("last_alert_at"),
         F.col("cd.vendor_id").alias("vendor_id"),
         F.coalesce("u_name", "cd.name").alias("name"),
         F.coalesce("u_reputation_score", "cd.reputation_score", F.lit(params.default_vendor_reputation))
@@ -238,7 +240,7 @@ def apply_vendor_changes(profiles: DataFrame, resolved: DataFrame, params=DEFAUL
         F.lit(0.0).alias("historical_fraud_rate"),
         F.col("cd.requested_at").alias("created_at"),
         F.col("u_at").alias("updated_at"))
-    return kept.unionByName(created).select(*VENDOR_OUTPUT)
+    return kept.unionByName(created).select(*profiles.columns)
 
 
 def vendor_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -259,7 +261,7 @@ def vendor_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None
         F.to_json(F.struct("vendor_id", "name", "reputation_score", "is_blacklisted", "is_watchlist")).alias("details"),
         F.lit(None).cast("string").alias("ip_address"), F.col("requested_at").alias("created_at")) \
         .write.mode("overwrite").parquet(f"{out_dir}/audit_logs")
-    return apply_vendor_changes(profiles, resolved)
+    return apply_vendor_changes(profiles, resolved).select(*VENDOR_OUTPUT)
 
 
 VENDOR_CHANGE_APPLY_SQL = """

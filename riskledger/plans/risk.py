@@ -7,15 +7,15 @@ transaction (one row per transaction id). Profiles are matched on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import rules
 from riskledger.operators import vendors as V
 from riskledger.params import DEFAULT_PARAMS, RiskParams
-from riskledger.session import new_run_dir, path_exists, stored_table, work_dir
+from riskledger.session import new_run_dir, stored_table, work_dir
 from riskledger.sources import tables
-from riskledger.sources.sinks import write_once
+from riskledger.sources.ledger import Ledger
 
 
 def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
@@ -29,8 +29,12 @@ def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
         F.col("id").alias("prediction_id"), "transaction_id", "anomaly_score", "is_fraud",
         "top_risk_factors", "created_at")
     t = tx.select(F.col("id").alias("tx_id"), "vendor_id", "department", "transaction_amount")
-    joined = p.join(t, p.transaction_id == t.tx_id, "inner").drop("tx_id")
-    return joined.withColumns({
+    return with_rule_inputs(p.join(t, p.transaction_id == t.tx_id, "inner").drop("tx_id"))
+
+
+def with_rule_inputs(scored: DataFrame) -> DataFrame:
+    """Scored predictions that hold their transaction's columns, with what the rules read."""
+    return scored.withColumns({
         "s": F.col("anomaly_score"),
         "amount": F.coalesce(F.col("transaction_amount"), F.lit(0.0)),
         "vendor": F.coalesce(F.col("vendor_id"), F.lit("")),
@@ -245,13 +249,21 @@ def generated_alerts_from(inputs: DataFrame, profiles: DataFrame,
     """Rule outcomes with the vendor state each transaction saw, for every scored prediction.
 
     A first-seen vendor gets the auto-created profile; r9 counts the stored
-    alerts plus the alerts this run raised earlier for the same vendor.
+    alerts plus the alerts this run raised earlier for the same vendor. Whether
+    a row raises an alert doesn't depend on r9, so the vendor's first few raising
+    rows tell from where on it fires: each task passes on that many rows a vendor
+    at most, and no vendor's rows are gathered or put in order.
     """
     staged = V.with_auto_profile(V.attach_profiles(inputs, profiles), params)
-    raised = staged.withColumn("raise", rules.raises_alert(params))
-    scanned = V.running_vendor_counts(raised, {"alerts_before": F.col("raise").cast("bigint")})
-    hist = F.coalesce(F.col("p_alerts"), F.lit(0)) + F.coalesce(F.col("alerts_before"), F.lit(0))
-    flagged = rules.add_rule_flags(scanned, params, alerts_col=F.when(F.col("p_alerts").isNotNull(), hist))
+    order = Window.partitionBy("vendor_key").orderBy("created_at", "prediction_id")
+    place = F.struct("created_at", "prediction_id")
+    early = (staged.where(F.col("vendor_key").isNotNull() & rules.raises_alert(params))
+             .select("vendor_key", "p_alerts", place.alias("full_from"), F.row_number().over(order).alias("nth"))
+             .where(F.col("nth") <= params.vendor_alerts))
+    full = early.where(F.col("nth") == params.vendor_alerts - F.col("p_alerts")).select("vendor_key", "full_from")
+    many = (F.col("p_alerts") >= params.vendor_alerts) | F.coalesce(place > F.col("full_from"), F.lit(False))
+    seen = staged.join(full, "vendor_key", "left")
+    flagged = rules.add_rule_flags(seen, params, alerts_col=F.when(many, params.vendor_alerts))
     return rules.add_assessment(flagged)
 
 
@@ -298,10 +310,6 @@ def _append_new(rows: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- state refresh
 
-VENDOR_STATS = ("vendor_key string, n long, f long, a long, max_tx_at timestamp, max_alert_at timestamp, "
-                "first struct<created_at: timestamp, prediction_id: long, vendor_id: string>")
-
-
 def vendor_batch_stats(preds_with_tx: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per vendor key: predictions n, frauds f, alerted predictions a, latest times, first spelling.
 
@@ -370,18 +378,28 @@ def merge_vendor_stats(profiles: DataFrame, stats: DataFrame, params: RiskParams
     return updated.unionByName(fresh)
 
 
-def write_vendor_table(spark: SparkSession, out: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """Bring ``vendor_profiles/`` below ``out`` up to date, and return its profile columns.
+def vendor_ledger(spark: SparkSession, data_dir: str, out: str) -> Ledger:
+    """The vendor table kept below ``out``; its first version holds the profiles found there and then."""
+    ledger = Ledger(spark, f"{out}/ledger")
+    if not ledger.finished("start"):
+        with ledger.run("start") as run:
+            start = run.replace("starting_profiles", tables.vendor_profiles(spark, data_dir))
+            run.replace("vendor_profiles", start)
+    return ledger
+
+
+def publish_vendor_batch(ledger: Ledger, run_id: str, stats: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> None:
+    """Fold one batch's stats into the vendor table; a batch that was folded in before adds nothing.
 
-    The table is the profiles in ``starting_profiles/`` plus everything in
-    ``vendor_stats/``, where each batch has its own folder. It is built anew from
-    both, so a stop half-way is mended by the next call.
+    What all batches add up to is kept per vendor, so a batch costs the same
+    however many came before, and the table doesn't depend on their order.
     """
-    stats = (spark.read.schema(VENDOR_STATS).parquet(f"{out}/vendor_stats") if path_exists(spark, f"{out}/vendor_stats")
-             else spark.createDataFrame([], VENDOR_STATS))
-    merge_vendor_stats(spark.read.parquet(f"{out}/starting_profiles"), add_up_vendor_stats(stats), params) \
-        .write.mode("overwrite").parquet(f"{out}/vendor_profiles")
-    return spark.read.parquet(f"{out}/vendor_profiles").drop("id", "updated_at")
+    if ledger.finished(run_id):
+        return
+    before = ledger.read("vendor_totals")
+    with ledger.run(run_id) as run:
+        totals = run.replace("vendor_totals", add_up_vendor_stats(stats if before is None else before.unionByName(stats)))
+        run.replace("vendor_profiles", merge_vendor_stats(ledger.read("starting_profiles"), totals, params))
 
 
 def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS,
@@ -394,14 +412,13 @@ def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams
     was applied before adds nothing.
     """
     work_dir(spark)
-    out = out_dir or new_run_dir(spark, "vendors")
-    write_once(tables.vendor_profiles(spark, data_dir), f"{out}/starting_profiles")
+    ledger = vendor_ledger(spark, data_dir, out_dir or new_run_dir(spark, "vendors"))
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("prediction_id"), "transaction_id", "is_fraud", "created_at")
     tx = tables.transactions(spark, data_dir, ["vendor_id"]).select(F.col("id").alias("tx_id"), "vendor_id")
     preds_with_tx = p.join(tx, p.transaction_id == tx.tx_id, "inner").drop("tx_id")
-    write_once(vendor_batch_stats(preds_with_tx, tables.alerts(spark, data_dir)), f"{out}/vendor_stats/run={run_id}")
-    return write_vendor_table(spark, out, params)
+    publish_vendor_batch(ledger, run_id, vendor_batch_stats(preds_with_tx, tables.alerts(spark, data_dir)), params)
+    return ledger.read("vendor_profiles").drop("id", "updated_at")
 
 
 VENDOR_STATE_REFRESH_SQL = """
