@@ -117,7 +117,8 @@ def training_run(spark: SparkSession, data_dir: str, retrain: bool = False) -> T
     frame = prepared_rows(spark, data_dir)
     path = f"{work_dir(spark)}/riskledger/models/{key[1]}"
     bundle = None
-    if not retrain and path_exists(spark, path):  # a bundle that is there but can't be read is an error
+    # the feature list is written last: without it the save was cut off; a finished bundle that can't be read is an error
+    if not retrain and path_exists(spark, f"{path}/features/_SUCCESS"):
         bundle = RF.ForestBundle.load(path, spark)
     if bundle is None:
         stats = fit_scaler(frame, MODEL_FEATURES)

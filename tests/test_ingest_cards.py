@@ -126,3 +126,25 @@ def test_every_request_batch_is_audited(spark):
     parsed = I.requests.parse_request_bodies(batches, keep=("user_id", "ip_address", "received_at"))
     got = {r["id"]: json.loads(r["details"]) for r in I.batch_audit(batches, parsed).collect()}
     assert got == {b: {"batch_id": b, "objects": n, "valid": 0} for b, n in [(1, 0), (2, 1), (3, 0)]}
+
+
+def test_bodies_that_go_on_after_their_array(spark):
+    """Bodies made up for the test; each gives one row that says it can't be parsed."""
+    from riskledger.sources.requests import parse_request_bodies
+
+    one = '[{"vendor_id":"a"}]'
+    bad = [f'{one},"y":2', f'{one},"x":[]', f"{one}] junk", f"{one},{one}", f"{one} junk", '{"vendor_id":"a"}', "7", "", None, "[1"]
+    bodies = spark.createDataFrame(list(enumerate([*bad, one, f" {one}\n"])), "batch_id long, payload string")
+    rows = {r["batch_id"]: r for r in parse_request_bodies(bodies).collect()}
+    assert len(rows) == len(bad) + 2
+    assert {i for i, r in rows.items() if r["reason"] == "unparsable"} == set(range(len(bad)))
+    assert rows[len(bad)]["vendor_id"] == rows[len(bad) + 1]["vendor_id"] == "a"
+
+
+def test_upsert_after_a_first_write_that_was_cut_off(spark, tmp_path):
+    from riskledger.sources.sinks import upsert_by_id
+
+    (tmp_path / "t" / "_temporary" / "0").mkdir(parents=True)
+    rows = spark.createDataFrame([(1, "2024-01-01")], "id long, created_date string")
+    upsert_by_id(spark, rows, str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions import rules
 from riskledger.plans import risk as K
+from riskledger.sources.ledger import Ledger
 
 from .conftest import assert_same_rows, duck
 
@@ -218,7 +219,7 @@ def test_a_run_counts_once_in_the_vendor_table(spark, sf_small, tmp_path):
     out = str(tmp_path)
 
     def total():
-        return spark.read.parquet(f"{out}/vendor_profiles").agg(F.sum("total_transactions_count")).first()[0]
+        return Ledger(spark, f"{out}/ledger").read("vendor_profiles").agg(F.sum("total_transactions_count")).first()[0]
 
     K.vendor_state_refresh(spark, sf_small, out_dir=out)
     once = total()
@@ -227,5 +228,5 @@ def test_a_run_counts_once_in_the_vendor_table(spark, sf_small, tmp_path):
     before = spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").agg(F.sum("total_transactions_count")).first()[0]
     K.vendor_state_refresh(spark, sf_small, out_dir=out, run_id="second")
     assert total() - once == once - before > 0
-    stored = spark.read.parquet(f"{out}/vendor_profiles")
+    stored = Ledger(spark, f"{out}/ledger").read("vendor_profiles")
     assert set(stored.columns) == set(spark.read.parquet(f"{sf_small}/vendor_profiles.parquet").columns)
