@@ -6,12 +6,14 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskledger.functions import bands
 from riskledger.operators import attribution as AT
 from riskledger.operators.scaler import apply_scaler
 from riskledger.plans import scoring as S
 from riskledger.plans import training as T
+from riskledger.sources.ledger import Ledger
 
 from .conftest import duck
 
@@ -39,6 +41,12 @@ def test_batch_scoring_columns_agree_with_score(spark, sf_mid, tmp_path):
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     distinct = duck(sf_mid).execute("SELECT count(DISTINCT id) FROM erp_transactions").fetchall()[0][0]
     assert quarantined + len(rows) == distinct
+    counted = Ledger(spark, f"{out}/ledger").read("vendor_profiles").agg(F.sum("total_transactions_count"))
+    once = counted.first()[0]
+    S.score_transactions_batch(spark, sf_mid, out_dir=out)
+    first = spark.read.parquet(f"{sf_mid}/vendor_profiles.parquet").agg(F.sum("total_transactions_count")).first()[0]
+    again = Ledger(spark, f"{out}/ledger").read("vendor_profiles").agg(F.sum("total_transactions_count")).first()[0]
+    assert again - once == once - first > 0
 
 
 def test_top_risk_factors_constant_features(spark, sf_mid):
