@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ CACHE = 200_000
 SPAN = 32
 #: Characters whose ids a task holds before it passes them on.
 CHARS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 500
 SPACE = "▁"
 Edge = tuple[int, int]  # start and end of a piece, relative to the edge that it reaches or crosses
 
@@ -190,6 +192,18 @@ def _matrix(flat, first: bool) -> Matrix:
     return [(None if first else tuple(m[:2].tolist()), tuple(m[2:].tolist())) for m in flat]
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let tasks exchange few rows at a time with Python, as both sides hold a batch outside the heap."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 CHUNKS = "row long, doc_id long, chunk int, begin int, end int, text string"
 
 
@@ -367,7 +381,8 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                            F.coalesce("text", F.lit("")).alias("text"))
-    parts = keep(numbered.mapInArrow(cut, f"{CHUNKS}, ids array<int>"), "text-chunks")
+    with _small_batches(docs.sparkSession):
+        parts = keep(numbered.mapInArrow(cut, f"{CHUNKS}, ids array<int>"), "text-chunks")
     giant = parts.where(F.col("text").isNotNull()).drop("ids")
     matrices = keep(giant.select("row", "chunk", "begin", "end", "text").repartition("row", "chunk")
                     .mapInArrow(transfers, "row long, chunk int, matrix array<array<int>>")
