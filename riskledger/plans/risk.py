@@ -15,7 +15,7 @@ from riskledger.operators import vendors as V
 from riskledger.params import DEFAULT_PARAMS, RiskParams
 from riskledger.session import new_run_dir, stored_table, work_dir
 from riskledger.sources import tables
-from riskledger.sources.ledger import Ledger
+from riskledger.sources.ledger import Ledger, Run
 
 
 def rule_inputs_from(preds: DataFrame, tx: DataFrame) -> DataFrame:
@@ -318,8 +318,12 @@ def vendor_batch_stats(preds_with_tx: DataFrame, alerts: DataFrame) -> DataFrame
     """
     per_pred = (alerts.groupBy("prediction_id")
                 .agg(F.max("created_at").alias("alert_at")))
-    joined = preds_with_tx.join(per_pred, "prediction_id", "left")
-    return (joined.withColumn("vendor_key", V.vendor_key("vendor_id"))
+    return vendor_stats(preds_with_tx.join(per_pred, "prediction_id", "left"))
+
+
+def vendor_stats(predictions: DataFrame) -> DataFrame:
+    """``vendor_batch_stats`` of predictions that hold the time of their own alert, ``alert_at``."""
+    return (predictions.withColumn("vendor_key", V.vendor_key("vendor_id"))
             .where(F.col("vendor_key").isNotNull())
             .groupBy("vendor_key")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -394,12 +398,16 @@ def publish_vendor_batch(ledger: Ledger, run_id: str, stats: DataFrame, params:
     What all batches add up to is kept per vendor, so a batch costs the same
     however many came before, and the table doesn't depend on their order.
     """
-    if ledger.finished(run_id):
-        return
-    before = ledger.read("vendor_totals")
-    with ledger.run(run_id) as run:
-        totals = run.replace("vendor_totals", add_up_vendor_stats(stats if before is None else before.unionByName(stats)))
-        run.replace("vendor_profiles", merge_vendor_stats(ledger.read("starting_profiles"), totals, params))
+    if not ledger.finished(run_id):
+        with ledger.run(run_id) as run:
+            fold_vendor_stats(run, stats, params)
+
+
+def fold_vendor_stats(run: Run, stats: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> None:
+    """Fold stats into the vendor table as a part of a run that writes other tables too."""
+    before = run.ledger.read("vendor_totals")
+    totals = run.replace("vendor_totals", add_up_vendor_stats(stats if before is None else before.unionByName(stats)))
+    run.replace("vendor_profiles", merge_vendor_stats(run.ledger.read("starting_profiles"), totals, params))
 
 
 def vendor_state_refresh(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS,
