@@ -88,15 +88,21 @@ SELECT id, vendor_id, name, reputation_score, is_blacklisted, is_watchlist, hist
 FROM vendor_profiles WHERE lower(vendor_id) = 'v00001'
 """
 
+
+def _keys(rows: DataFrame, name: str) -> list[int]:
+    return [r[0] for r in rows.select(name).distinct().collect() if r[0] is not None]
+
+
 def alert_by_id(spark: SparkSession, data_dir: str, alert_id: int = 1) -> DataFrame:
     """One alert with its prediction and transaction, whose columns are null where they are missing."""
     a = tables.alerts(spark, data_dir).where(F.col("id") == F.lit(alert_id))
     p = tables.predictions(spark, data_dir).select(
         F.col("id").alias("p_id"), "transaction_id", "anomaly_score", "is_fraud",
         F.col("risk_level").alias("prediction_risk_level"), "alert_message", "model_version")
-    # the keys found so far are few, so each table is read with their filter and nothing is shuffled whole
-    found = a.join(p, a.prediction_id == p.p_id, "left").drop("p_id")
+    # one alert leads to a few keys, which the scans of the large tables take as filters
+    found = a.join(p.where(F.col("p_id").isin(_keys(a, "prediction_id"))), a.prediction_id == p.p_id, "left").drop("p_id")
     tx = (tables.read_table(spark, data_dir, "erp_transactions")
+          .where(F.col("id").isin(_keys(found, "transaction_id")))
           .select(F.col("id").alias("tx_id"), "vendor_id", "department", "approved_by", "transaction_amount"))
     return found.join(tx, found.transaction_id == tx.tx_id, "left").drop("tx_id").distinct().select(
         "id", "prediction_id", "risk_level", "status", "rules_triggered", "mitigation_action", "created_at",
