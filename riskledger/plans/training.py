@@ -267,7 +267,9 @@ def class_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, min, max, mean and exact median of forest scores per class."""
     run = training_run(spark, data_dir)
-    return M.class_score_stats(run.scored(run.frame), "is_fraud", "score", "line_no")
+    # each row is scored once, for the totals and for the places that give the median
+    scores = run.scored(run.frame).select("line_no", "is_fraud", "score").checkpoint(eager=True)
+    return M.class_score_stats(scores, "is_fraud", "score", "line_no")
 
 
 def flagged_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
