@@ -74,3 +74,53 @@ def test_tolerance_join_is_an_equi_join(spark, sf_mid):
     plan = cards.tolerance_match(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_attributions_are_shapley_values_and_take_large_trees():
+    """Against the definition, over all sets of features; and on a tree as deep as forests of many rows have them."""
+    from itertools import combinations
+    from math import factorial
+    from time import process_time
+
+    import numpy as np
+
+    from riskledger.operators import attribution as AT
+
+    rng = np.random.default_rng(3)
+
+    def grow(depth: int, features: int, rows: int) -> AT.Tree:
+        x, nodes = rng.random((rows, features)), []
+
+        def node(at: np.ndarray, left: int) -> int:
+            i = len(nodes)
+            nodes.append([-1, -1, -1, 0.0, rng.random(), float(len(at))])
+            f = int(rng.integers(features))
+            goes = x[at, f] <= x[rng.choice(at), f]
+            if left and 0 < goes.sum() < len(at):
+                nodes[i][2:4] = f, x[at[goes], f].max()
+                nodes[i][0], nodes[i][1] = node(at[goes], left - 1), node(at[~goes], left - 1)
+            return i
+
+        node(np.arange(rows), depth)
+        return AT.Tree(*[np.array(c) for c in zip(*nodes)])
+
+    def expected(tree: AT.Tree, row: np.ndarray, known: tuple, i: int = 0) -> float:
+        if tree.left[i] < 0:
+            return tree.value[i]
+        sides = tree.left[i], tree.right[i]
+        if tree.feature[i] in known:
+            return expected(tree, row, known, sides[int(row[tree.feature[i]] > tree.threshold[i])])
+        return sum(tree.cover[s] / tree.cover[i] * expected(tree, row, known, s) for s in sides)
+
+    tree, x = grow(7, 4, 60), rng.random((5, 4))
+    for row, found in zip(x, AT.tree_shap(tree, x, 4)):
+        for f in range(4):
+            others = [g for g in range(4) if g != f]
+            want = sum(factorial(n) * factorial(3 - n) / factorial(4) * (expected(tree, row, (*s, f)) - expected(tree, row, s))
+                       for n in range(4) for s in combinations(others, n))
+            assert abs(found[f] - want) < 1e-12
+    large, x = grow(30, 32, 20_000), rng.random((64, 32))
+    start = process_time()
+    phi = AT.tree_shap(large, x, 32)
+    assert process_time() - start < 20
+    assert np.allclose(phi.sum(1), AT.forest_value(large, x) - AT.expected_value(large), atol=1e-12)
