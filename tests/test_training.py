@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskledger.operators import forest as RF
 from riskledger.operators import metrics as M
 from riskledger.operators.split import class_test_counts
 from riskledger.plans import training as T
@@ -193,3 +195,18 @@ def test_allocation_property():
             assert abs(got[c] - 0.2 * k) < 1 + 1e-9
 
     check()
+
+
+def test_the_forest_keeps_each_rows_node_and_grows_the_same_trees(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(0, 600, 1, 3).select(
+        (F.rand(1) + F.col("id") % 2 / 5).alias("a"), F.rand(2).alias("b"), (F.col("id") % 2).cast("int").alias("y")).persist()
+    forest = RF.train_forest(rows, ["a", "b"], "y", {0: 1.0, 1: 2.0}, num_trees=5, max_depth=12)
+    assert forest.getCacheNodeIds()
+    plain = RandomForestClassifier(numTrees=5, seed=42, maxDepth=12, featureSubsetStrategy="sqrt", labelCol="label",
+                                   weightCol="w", featuresCol="x", cacheNodeIds=False).fit(
+        VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(
+            rows.select("a", "b", F.col("y").cast("double").alias("label"), (F.col("y") + 1.0).alias("w"))))
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
