@@ -46,8 +46,6 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 CUES = {"email": "mail|contact|write|@", "ip": "ip|host|server|address|login", "card": "card|visa|credit|pay|konto",
         "phone": "tel|phone|call|fax|mobil|cell"}
 CONTEXT = 24
-#: Proposals of either outcome that the trees learn from, at most; half of them are held back for the thresholds.
-SAMPLE = 20_000
 TREES, DEPTH = 20, 4
 PRECISION = 0.95
 
@@ -153,33 +151,26 @@ class SpanJudge:
         return F.coalesce(F.col("score") >= limit, F.lit(False))
 
 
-def fit_judge(proposals: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> SpanJudge:
+def fit_judge(proposals: DataFrame, precision: float = PRECISION) -> SpanJudge:
     """Learn from proposals with a column ``right`` (0 or 1).
 
-    At most about ``sample`` proposals of either outcome are used, drawn by a
-    hash of their text. Where one outcome is missing there is nothing to learn.
+    The trees learn from all proposals in one half of the rows, the thresholds
+    from all in the other. Where one outcome is missing there is nothing to learn.
     """
-    sizes = {r["right"]: r["count"] for r in proposals.groupBy("right").count().collect()}
-    if len(sizes) < 2:
-        return SpanJudge(None, {})
-    draw = F.pmod(F.xxhash64("value", "row", "start"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("right") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
-    # weights bring the drawn rows back to the shares of both outcomes
-    drawn = keep(proposals.where(draw < share).withColumns({"_w": 1 / share, "_half": F.pmod(F.xxhash64("row"), F.lit(2))}),
-                 "span-sample")
-    training = drawn.where("_half = 0")
+    halves = proposals.withColumn("_half", F.pmod(F.xxhash64("row"), F.lit(2)))
+    training = halves.where("_half = 0")
     if training.select("right").distinct().count() < 2:
         return SpanJudge(None, {})
     names = list(_features())
     assemble = VectorAssembler(inputCols=names, outputCol="_x")
-    trees = GBTClassifier(featuresCol="_x", labelCol="right", weightCol="_w", maxIter=TREES, maxDepth=DEPTH,
+    trees = GBTClassifier(featuresCol="_x", labelCol="right", maxIter=TREES, maxDepth=DEPTH,
                           seed=42).fit(assemble.transform(training.withColumns(_features())))
     trees.setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_y")
     judge = SpanJudge(PipelineModel([assemble, trees]), {})
-    steps = (judge.score(drawn.where("_half = 1")).groupBy("kind", F.floor(F.col("score") * 100).alias("step"))
-             .agg(F.sum("_w").alias("all"), F.sum(F.col("_w") * F.col("right")).alias("right")).collect())
+    steps = (judge.score(halves.where("_half = 1")).groupBy("kind", F.floor(F.col("score") * 100).alias("step"))
+             .agg(F.count("*").alias("all"), F.sum("right").alias("right")).collect())
     for kind in KINDS:
-        seen = good = 0.0
+        seen = good = 0
         for r in sorted((r for r in steps if r["kind"] == kind), key=lambda r: -r["step"]):
             seen, good = seen + r["all"], good + r["right"]
             if good >= precision * seen:

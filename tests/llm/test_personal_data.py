@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from riskledger.llm import personal_data as P
 from riskledger.llm.personal_data import document_spans, documents_personal_data, personal_spans
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -79,3 +82,23 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((r["doc_id"], r["spans"]) for r in rows) == sorted(
         [(i, "email:9:24") for i in (0, 1, 2)] * 2 + [(3, "")] * 2)
     assert document_spans(personal_spans(docs.limit(0))).count() == 0
+
+
+def test_the_trees_learn_from_all_proposals(spark, monkeypatch):
+    """Numbers made up for the test, more than any one batch of them."""
+    seen = []
+
+    class Counted(P.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(P, "GBTClassifier", Counted)
+    monkeypatch.setattr(P, "TREES", 1)
+    right = F.col("row") % 2
+    proposals = spark.range(0, 90_000, 1, 4).select(
+        F.col("id").alias("row"), F.lit("phone").alias("kind"), F.lit(0).alias("start"), right.cast("int").alias("right"),
+        F.when(right == 1, "+1 555 010 0000").otherwise("555 0100").alias("value"), F.lit("").alias("before"), F.lit("").alias("after"))
+    judge = P.fit_judge(proposals)
+    assert seen == [proposals.where("pmod(xxhash64(row), 2) = 0").count()]
+    assert judge.score(proposals).where(judge.taken()).agg(F.count("*"), F.min("right")).first() == (45_000, 1)
