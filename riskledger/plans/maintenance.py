@@ -174,8 +174,12 @@ VENDOR_OUTPUT = ["vendor_id", "name", "reputation_score", "is_blacklisted", "is_
                  "created_at", "updated_at"]
 
 
-def resolved_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each request with ``accepted`` and ``reason`` under the sequential rules."""
+def ordered_changes(changes: DataFrame, within: Column | None = None) -> DataFrame:
+    """The requests with what their order tells: ``last_cd``, the latest earlier CREATE or DELETE of the key.
+
+    Only requests with an equal ``within`` come before one another. None of this
+    needs the vendor table, so one scan serves any number of batches.
+    """
     ch = changes.withColumn("op_u", F.upper("op")).withColumn("key", F.lower("vendor_id"))
     ch = ch.withColumn("format_reason", _format_reason(F.col("op_u")))
     well = ch.where(F.col("format_reason").isNull())
@@ -186,20 +190,31 @@ def resolved_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
     staged = well.withColumn("_rl_code", F.when(code.isNotNull(),
                                                  F.struct(seq.alias("t"), F.col("change_id").alias("c"),
                                                           code.alias("k"))))
+    keys = {"_rl_key": F.col("key")}
+    if within is not None:
+        keys["_rl_within"] = F.coalesce(within.cast("string"), F.lit(""))
     scanned = prefix_sums(
-        staged.withColumn("_rl_key", F.col("key")), ["_rl_key"],
-        [F.col("requested_at"), F.col("change_id")],
-        {"last_cd": F.col("_rl_code")}, how="max").drop("_rl_key", "_rl_code")
+        staged.withColumns(keys), list(keys), [F.col("requested_at"), F.col("change_id")],
+        {"last_cd": F.col("_rl_code")}, how="max").drop(*keys, "_rl_code")
+    return scanned.unionByName(bad, allowMissingColumns=True)
+
+
+def judged_changes(ordered: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Requests of ``ordered_changes`` with ``accepted`` and ``reason``, given the vendor table before them."""
     stored = profiles.select(F.lower("vendor_id").alias("key")).distinct().withColumn("stored", F.lit(True))
-    j = scanned.join(stored, "key", "left")
     exists_before = F.when(F.col("last_cd").isNotNull(), F.col("last_cd.k") == 1).otherwise(
         F.coalesce(F.col("stored"), F.lit(False)))
     op = F.col("op_u")
-    reason = (F.when((op == "CREATE") & exists_before, F.lit("duplicate_vendor"))
+    reason = (F.when(F.col("format_reason").isNotNull(), F.col("format_reason"))
+              .when((op == "CREATE") & exists_before, F.lit("duplicate_vendor"))
               .when(op.isin("UPDATE", "DELETE") & ~exists_before, F.lit("unknown_vendor")))
-    judged = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("stored", "last_cd")
-    rejected = bad.withColumn("reason", F.col("format_reason")).withColumn("accepted", F.lit(False))
-    return judged.unionByName(rejected, allowMissingColumns=True).drop("format_reason")
+    return (ordered.join(stored, "key", "left").withColumn("reason", reason)
+            .withColumn("accepted", F.col("reason").isNull()).drop("stored", "last_cd", "format_reason"))
+
+
+def resolved_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each request with ``accepted`` and ``reason`` under the sequential rules."""
+    return judged_changes(ordered_changes(changes), profiles)
 
 
 def apply_vendor_changes(profiles: DataFrame, resolved: DataFrame, params=DEFAULT_PARAMS) -> DataFrame:

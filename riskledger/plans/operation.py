@@ -53,8 +53,9 @@ def daily_risk_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "prediction_id", "transaction_id", "anomaly_score", "is_fraud", "top_risk_factors", "created_at")
     tx = risk.rule_transactions(spark, data_dir).withColumnRenamed("id", "transaction_id")
     scored, days = _by_day(p.join(tx, "transaction_id"), "created_at", done, f"{inputs}/predictions")
-    changes, change_days = _by_day(tables.read_table(spark, data_dir, "vendor_changes"), "requested_at", done,
-                                   f"{inputs}/changes")
+    # the order within a day doesn't depend on the vendor table, so it is found for all days at once
+    ordered = maintenance.ordered_changes(tables.read_table(spark, data_dir, "vendor_changes"), utc_date("requested_at"))
+    changes, change_days = _by_day(ordered, "requested_at", done, f"{inputs}/changes")
     for day in sorted({*days, *change_days}):
         with ledger.run(day.isoformat()) as run:
             run.facts["predictions"] = days.get(day, 0)
@@ -69,7 +70,7 @@ RUNS = ("date date, changes_applied long, changes_rejected long, predictions lon
 
 def _run_day(run: Run, vendors: DataFrame, scored: DataFrame, changes: DataFrame | None, params: RiskParams) -> None:
     if changes is not None:
-        judged = run.append("judged_changes", maintenance.resolved_changes(changes, vendors).select(
+        judged = run.append("judged_changes", maintenance.judged_changes(changes, vendors).select(
             "change_id", "op", "op_u", "key", "vendor_id", "name", "reputation_score", "is_blacklisted", "is_watchlist",
             "requested_by", "requested_at", "accepted", "reason"))
         vendors = run.replace("changed_profiles", maintenance.apply_vendor_changes(vendors, judged, params))
