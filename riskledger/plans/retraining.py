@@ -12,7 +12,7 @@ from riskledger.operators import metrics as M
 from riskledger.operators.scaler import apply_scaler, fit_scaler
 from riskledger.params import MODEL_FEATURES, SEED
 from riskledger.plans.training import class_weights_from
-from riskledger.session import new_run_dir, work_dir
+from riskledger.session import new_run_dir, spread, work_dir
 from riskledger.sources import card, tables
 from riskledger.sources.ledger import Ledger
 
@@ -68,7 +68,7 @@ def scheduled_retraining(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     work_dir(spark)
     out = out_dir or new_run_dir(spark, "registry")
-    rows = card.model_frame(tables.card_transactions(spark, data_dir)).persist()
+    rows = card.model_frame(spread(tables.card_transactions(spark, data_dir), "line_no")).persist()
     test = rows.where(F.col("posting_time") >= test_from)
     models, results = {}, {}
     for name, until in (("deployed", new_from), ("candidate", test_from)):

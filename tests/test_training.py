@@ -210,3 +210,16 @@ def test_the_forest_keeps_each_rows_node_and_grows_the_same_trees(spark):
         VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(
             rows.select("a", "b", F.col("y").cast("double").alias("label"), (F.col("y") + 1.0).alias("w"))))
     assert [t.toDebugString.split("\n", 1)[1] for t in forest.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
+
+
+def test_rows_of_one_file_are_dealt_to_all_cores(spark, tmp_path):
+    """A file with one row group is one task's; training and scoring need every core."""
+    rows = spark.range(1, 40_001, 1, 1).select(
+        F.col("id").alias("line_no"), F.col("id").cast("double").alias("Time"),
+        *[F.rand(i).alias(f"V{i}") for i in range(1, 29)], F.lit(5.0).alias("Amount"), (F.col("id") % 50 == 0).cast("int").alias("Class"))
+    rows.write.parquet(f"{tmp_path}/card_transactions.parquet")
+    frame = T.prepared_rows(spark, str(tmp_path))
+    shares = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("line_no")).collect()
+    assert len(shares) == 4 and all(abs(r[1] - 10_000) < 1_000 for r in shares)
+    assert sum(r[2] for r in shares) == 40_000 * 40_001 // 2
+    frame.unpersist()
