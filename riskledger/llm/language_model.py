@@ -1,37 +1,39 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor language model.
 
-The most frequent words are symbols of their own, all others share one. Every
-symbol has a restaurant that seats what followed it, and all these restaurants
-order from one parent. How customers share tables is sampled by Gibbs, in
-several independent chains, and the predictive probabilities are averaged over
-the samples. A word behind the shared symbol is drawn from a restaurant over the
-whole vocabulary, where every word has one table; its counts cover the whole
-corpus and are joined to the texts.
+Every word has a restaurant that seats what followed it, and all these
+restaurants order from one parent, which knows in how many contexts each word
+occurs. How the customers of a restaurant share tables is sampled by Gibbs in
+several chains, and the mean numbers of tables give the probabilities.
+
+A token's probability is that of the parent times the context's weight for new
+tables, unless the pair of words was seen: then it is greater by a factor. So a
+text's score is a sum of one value for each token and one for each seen pair.
+The most frequent words and pairs travel to the tasks; all others are joined.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.common import id_bucket, keep, read_table, ship_package
 
-SYMBOLS = 1024
 LOCAL_WORDS = 1 << 17
+LOCAL_PAIRS = 1 << 19
 DISCOUNT = 0.75
 STRENGTH = 1.0
 CHAINS = 4
 SWEEPS = 20
 EXACT_CUSTOMERS = 200
-MOST_TABLES = 48
 WORD_CACHE = 500_000
+PARTIES_PER_TASK = 500_000
+PAIR_FACTOR = np.int64(0x1E3779B97F4A7C15)  # odd, so that pairs of hashes spread over all keys
 END = b"\n"  # no word holds white space
 
 
@@ -39,30 +41,21 @@ def _word_hash(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], "<u8").view("<i8")
 
 
+def _pair_key(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return before * PAIR_FACTOR + words  # wraps around
+
+
 def _tokens(text: str) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased, then the end."""
     return [*text.encode().lower().split(), END]
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every token of column ``text``: word (a 64-bit hash) and c."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(_word_hash(list(counts))), pa.array(list(counts.values()), pa.int64())],
-                                   names=["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(_tokens(text))
-                if len(counts) > WORD_CACHE:
-                    yield counted()
-                    counts.clear()
-        if counts:
-            yield counted()
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted array ``known``; -1 where it doesn't."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, -1)
 
 
 @dataclass
@@ -71,70 +64,55 @@ class _Tokens:
 
     bounds: np.ndarray
     before: np.ndarray
-    symbols: np.ndarray
-    counts: np.ndarray
     hashes: np.ndarray
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum for each text; none is without tokens, as each has an end."""
         return np.add.reduceat(values, self.bounds[:-1]) if len(values) else values
 
+    def lists(self, values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        """The chosen values of each text."""
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(chosen)][self.bounds], pa.int32()), pa.array(values[chosen]))
 
-class _Vocabulary(dict):
-    """Word to row of three lists: symbol, count (-1 where only the corpus table has it) and hash."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        super().__init__()
-        order = np.argsort(words)
-        self.sorted, self.counts, self.ranks = words[order], counts[order], order
-        self.symbol, self.count, self.hash = [], [], []
+class _Hashes(dict):
+    """Hashes of the words met so far."""
 
     def __missing__(self, word: bytes) -> int:
-        h = _word_hash([word])[0]
-        at = np.searchsorted(self.sorted, h)
-        found = at < len(self.sorted) and self.sorted[at] == h
-        self.symbol.append(min(int(self.ranks[at]), SYMBOLS - 1) if found else SYMBOLS - 1)
-        self.count.append(int(self.counts[at]) if found else -1)
-        self.hash.append(int(h))
-        self[word] = len(self.hash) - 1
+        self[word] = int(_word_hash([word])[0])
         return self[word]
 
     def read(self, texts: list[str]) -> _Tokens:
         if len(self) > WORD_CACHE:
             self.clear()
-            self.symbol, self.count, self.hash = [], [], []
-        end, rows, ends = self[END], [], []
+        found, ends = [], []
         for text in texts:
-            rows += map(self.__getitem__, _tokens(text))
-            ends.append(len(rows))
-        at, ends = np.array(rows, np.int64), np.array(ends, np.int64)
-        symbols = np.array(self.symbol, np.int64)[at]
-        before = np.r_[self.symbol[end], symbols[:-1]]  # a text starts after the end of the one before
-        return _Tokens(np.r_[0, ends], before, symbols, np.array(self.count, np.int64)[at], np.array(self.hash, np.int64)[at])
+            found += map(self.__getitem__, _tokens(text))
+            ends.append(len(found))
+        hashes = np.array(found, np.int64)
+        # a text starts after the end of the one before
+        return _Tokens(np.r_[0, np.array(ends, np.int64)], np.r_[self[END], hashes[:-1]] if found else hashes, hashes)
 
 
-def followers(texts: DataFrame, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each: a square matrix. A text starts after an end."""
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """How often each word follows each in column ``text``: before, word (64-bit hashes) and n. A text starts after an end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = _Vocabulary(words, counts), np.zeros(SYMBOLS * SYMBOLS, np.int64)
+        known = _Hashes()
         for batch in batches:
             tokens = known.read(batch.column(0).to_pylist())
-            found += np.bincount(tokens.before * SYMBOLS + tokens.symbols, minlength=len(found))
-        pairs = np.flatnonzero(found)
-        yield pa.record_batch([pa.array(pairs), pa.array(found[pairs])], names=["pair", "n"])
+            _, at, n = np.unique(_pair_key(tokens.before, tokens.hashes), return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(tokens.before[at]), pa.array(tokens.hashes[at]), pa.array(n)],
+                                  names=["before", "word", "n"])
 
-    # SYMBOLS * SYMBOLS rows at most
-    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(SYMBOLS * SYMBOLS, np.int64)
-    out[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    return out.reshape(SYMBOLS, SYMBOLS)
+    return (texts.select("text").mapInArrow(count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
 
 
 def _log_arrangements() -> np.ndarray:
     """log of the weight of all ways to seat c customers at t tables, by c and t."""
-    out = np.full((EXACT_CUSTOMERS + 1, MOST_TABLES + 1), -np.inf)
+    out = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
     out[0, 0] = 0
-    tables = np.arange(1, MOST_TABLES + 1)
+    tables = np.arange(1, EXACT_CUSTOMERS + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         for c in range(EXACT_CUSTOMERS):
             join = np.log(np.maximum(c - DISCOUNT * tables, 0)) + out[c, 1:]
@@ -146,58 +124,96 @@ def _seat(customers: np.ndarray, fresh: np.ndarray, weights: np.ndarray, rng: np
     """Draw the tables of each party, given the weight ``fresh`` of a new table for its dish.
 
     The draw is exact up to ``EXACT_CUSTOMERS``; for larger parties the number
-    of further tables is Poisson, which is its limit.
+    of further tables is Poisson, which is its limit. Parties in order of size
+    take the least time.
     """
-    out = 1 + rng.poisson(fresh / DISCOUNT)
-    small = np.flatnonzero(customers <= EXACT_CUSTOMERS)
-    steps = np.arange(MOST_TABLES + 1)
-    for i in range(0, len(small), 20_000):
-        at = small[i:i + 20_000]
-        odds = weights[customers[at]] + np.log(fresh[at])[:, None] * steps
-        out[at] = np.argmax(odds + rng.gumbel(size=odds.shape), axis=1)
+    out, large = np.ones(len(customers), np.int64), customers > EXACT_CUSTOMERS
+    out[large] += rng.poisson(fresh[large] / DISCOUNT)
+    small = np.flatnonzero(~large)
+    for i in range(0, len(small), 5_000):
+        at = small[i:i + 5_000]
+        steps = np.arange(1, customers[at].max() + 1)
+        odds = weights[customers[at], 1:len(steps) + 1] + np.log(fresh[at])[:, None] * steps
+        out[at] = 1 + np.argmax(odds + rng.gumbel(size=odds.shape), axis=1)
     return np.minimum(out, customers)
 
 
-def sample_predictive(counts: np.ndarray, seed: int, sweeps: int = SWEEPS) -> np.ndarray:
-    """One Gibbs chain over the seating; the mean predictive probability of its second half.
+def mean_tables(context: np.ndarray, customers: np.ndarray, parent: np.ndarray, seed: int, sweeps: int = SWEEPS) -> np.ndarray:
+    """Mean number of tables of each party over the second halves of several Gibbs chains.
 
-    ``counts[u, w]`` customers order dish w in restaurant u; each table there is
-    a customer of the parent restaurant, whose own tables order evenly from all.
+    Party i has ``customers[i]`` in restaurant ``context[i]``, whose dish the
+    parent serves with probability ``parent[i]``. One customer has one table.
     """
-    rng, size, weights = np.random.default_rng(seed), len(counts), _log_arrangements()
-    context, dish = np.nonzero(counts)
-    party, guests = counts[context, dish], counts.sum(1)
-    tables, total = np.ones(len(party), np.int64), np.zeros(counts.shape)
-    parent_tables = None
-    for sweep in range(sweeps):
-        customers = np.bincount(dish, tables, size).astype(np.int64)
-        served = np.flatnonzero(customers)
-        parent_tables = np.minimum(customers, 1) if parent_tables is None else parent_tables
-        parent_tables[served] = _seat(customers[served], np.full(len(served), (STRENGTH + DISCOUNT * parent_tables.sum()) / size),
-                                      weights, rng)
-        parent_tables = np.minimum(parent_tables, customers)
-        parent = ((customers - DISCOUNT * parent_tables + (STRENGTH + DISCOUNT * parent_tables.sum()) / size)
-                  / (STRENGTH + customers.sum()))
-        open_tables = np.bincount(context, tables, size)
-        tables = _seat(party, (STRENGTH + DISCOUNT * open_tables[context]) * parent[dish], weights, rng)
-        if sweep >= sweeps // 2:
-            open_tables = np.bincount(context, tables, size)
-            part = ((STRENGTH + DISCOUNT * open_tables) / (STRENGTH + guests))[:, None] * parent
-            part[context, dish] += (party - DISCOUNT * tables) / (STRENGTH + guests[context])
-            total += part
-    return total / (sweeps - sweeps // 2)
-
-
-def averaged_predictive(spark: SparkSession, counts: np.ndarray) -> np.ndarray:
-    """Mean predictive probability over independent chains, each of which is one task."""
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seed in batch.column(0).to_pylist():
-                p = sample_predictive(counts, seed).astype("f4")
-                yield pa.record_batch([pa.array([p.tobytes()])], names=["p"])
+    rng, weights, size = np.random.default_rng(seed), _log_arrangements(), int(context.max(initial=-1)) + 1
+    parties = np.flatnonzero(customers > 1)
+    parties = parties[np.argsort(customers[parties], kind="stable")]
+    alone = np.bincount(context[customers == 1], minlength=size)
+    where, guests, dish, total = context[parties], customers[parties], parent[parties], np.zeros(len(parties))
+    for _ in range(CHAINS):
+        tables = np.ones(len(parties), np.int64)
+        for sweep in range(sweeps):
+            open_tables = alone + np.bincount(where, tables, size)
+            tables = _seat(guests, (STRENGTH + DISCOUNT * open_tables[where]) * dish, weights, rng)
+            if sweep >= sweeps // 2:
+                total += tables
+    out = np.ones(len(customers))
+    out[parties] = total / (CHAINS * (sweeps - sweeps // 2))
+    return out
+
+
+def _parent(contexts, all_contexts: int, words: int, size: int):
+    """The parent's probability of a word with that many contexts, of ``size`` words of which ``words`` were seen."""
+    return (contexts - DISCOUNT * (contexts > 0) + (STRENGTH + DISCOUNT * words) / size) / (STRENGTH + all_contexts)
 
-    rows = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(chain, "p binary").collect()
-    return sum(np.frombuffer(r["p"], "f4") for r in rows).reshape(counts.shape) / CHAINS
+
+def sample_predictive(counts: np.ndarray, seed: int, sweeps: int = SWEEPS) -> np.ndarray:
+    """All probabilities for a vocabulary small enough for a matrix; ``counts[u, w]`` is how often w followed u."""
+    context, word = np.nonzero(counts)
+    contexts = (counts > 0).sum(0)
+    parent = _parent(contexts, contexts.sum(), (contexts > 0).sum(), len(counts))
+    tables = np.zeros(counts.shape)
+    tables[context, word] = mean_tables(context, counts[context, word], parent[word], seed, sweeps)
+    new = (STRENGTH + DISCOUNT * tables.sum(1, keepdims=True)) * parent
+    return (counts - DISCOUNT * tables + new) / (STRENGTH + counts.sum(1, keepdims=True))
+
+
+def pair_gains(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Seat the customers of all contexts: columns before, word, n and parent (the parent's probability of the word).
+
+    Returns for each pair its key, its n and the gain (log10 of the factor by which
+    the pair is likelier than without having been seen). One row of each context
+    has the number of its tables, the others null.
+    """
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = pa.Table.from_batches(parts)
+        before, word, n, parent = (rows[c].to_numpy() for c in ("before", "word", "n", "parent"))
+        first = np.r_[True, before[1:] != before[:-1]]
+        context = np.cumsum(first) - 1
+        tables = mean_tables(context, n, parent, int(before[0] & 0x7FFFFFFF))
+        opened = np.bincount(context, tables)[context]
+        gain = np.log10(1 + (n - DISCOUNT * tables) / ((STRENGTH + DISCOUNT * opened) * parent))
+        out = [_pair_key(before, word), n, gain, pa.array(before, mask=~first), pa.array(opened, mask=~first)]
+        yield from pa.table(out, names=["pair", "n", "gain", "context", "tables"]).to_batches(100_000)
+
+    # a task holds whole contexts: of each, the different words that followed it
+    return (pairs.select("before", "word", "n", "parent").repartition(tasks, "before").sortWithinPartitions("before", "word")
+            .mapInArrow(seat, "pair long, n long, gain double, context long, tables double"))
+
+
+def _most_frequent(rows: DataFrame, count: str, most: int, key: str, value: str) -> list[np.ndarray]:
+    """Key, count and value of the rows with the highest counts, at most ``most``, in order of the key."""
+    cut, taken = None, 0
+    # one row for each different count
+    for size, there in sorted(map(tuple, rows.groupBy(count).agg(F.count("*")).collect()), reverse=True):
+        taken += there
+        if taken > most:
+            break
+        cut = size
+    table = rows.where(F.col(count) >= F.lit(cut).cast("long")).select(key, count, value).toPandas().sort_values(key)
+    return [table[key].to_numpy("int64"), table[count].to_numpy("int64"), table[value].to_numpy("float64")]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -212,54 +228,53 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     text = F.coalesce("text", F.lit("")).alias("text")
-    counts = keep(word_counts(training.select(text)), "word-counts")
-    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    # LOCAL_WORDS rows at most travel to the tasks; the first of them are the symbols, the end among them
-    end = int(_word_hash([END])[0])
-    top = counts.orderBy(F.col("word") != end, F.desc("c"), "word").limit(LOCAL_WORDS).toPandas()
-    words, often = top["word"].to_numpy("int64"), top["c"].to_numpy("int64")
-    if not len(words):
-        words, often = np.array([end]), np.array([0])
-    log_next = np.log10(averaged_predictive(spark, followers(training.select(text), words, often)))
-    own = often[:SYMBOLS - 1]
-    rare_tokens, rare_words = n - int(own.sum()), v - int((own > 0).sum())
-    new_table = (STRENGTH + DISCOUNT * rare_words) / (rare_words + 1)
-
-    def base_log(c):
-        return np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-
-    def rare_log(c):
-        return np.log10((c - DISCOUNT * (c > 0) + new_table) / (STRENGTH + rare_tokens))
+    pairs = keep(pair_counts(training.select(text)), "pair-counts")
+    counts = keep(pairs.groupBy("word").agg(F.sum("n").alias("c"), F.count("*").alias("contexts")), "word-counts")
+    n, all_contexts, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum("contexts"), F.lit(0)), F.count("*")).first()
+    # every word in the table has a context
+    parent = (F.col("contexts") - DISCOUNT + (STRENGTH + DISCOUNT * v) / (v + 1)) / (STRENGTH + all_contexts)
+    tasks = max(spark.sparkContext.defaultParallelism, all_contexts // PARTIES_PER_TASK)
+    gains = keep(pair_gains(pairs.join(counts.select("word", parent.alias("parent")), "word"), tasks), "pair-gains")
+    # every token comes once as a word and once as the context of the next, the end as that of the first
+    opened = gains.where("context IS NOT NULL").select(F.col("context").alias("word"), "tables")
+    new_table = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("c"))
+    words = keep(counts.join(opened, "word").select("word", "c", F.log10(parent * new_table).alias("value")), "word-values")
+    unknown = float(np.log10(_parent(0, all_contexts, v, v + 1)))
+    # LOCAL_WORDS and LOCAL_PAIRS rows at most travel to the tasks
+    local_words, often, values = _most_frequent(words, "c", LOCAL_WORDS, "word", "value")
+    local_pairs, _, local_gains = _most_frequent(gains, "n", LOCAL_PAIRS, "pair", "gain")
+    all_local = len(local_words) == v, len(local_pairs) == all_contexts
+    shared = spark.sparkContext.broadcast((local_words, np.r_[often, 0], np.r_[values, unknown], local_pairs, np.r_[local_gains, 0.0]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Vocabulary(words, often)
+        known, (words_, often_, values_, pairs_, gains_) = _Hashes(), shared.value
         for batch in batches:
             tokens = known.read(batch.column(1).to_pylist())
-            c, local = tokens.counts, tokens.counts >= 0
-            model = log_next[tokens.before, tokens.symbols].astype(float)
-            behind = local & (tokens.symbols == SYMBOLS - 1)
-            model[behind] += rare_log(c[behind])
-            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(~local)][tokens.bounds], pa.int32()),
-                                            pa.array(tokens.hashes[~local]))
-            columns = [batch.column(0), np.diff(tokens.bounds), tokens.sums((c > 0).astype(np.int64)),
-                       tokens.sums(np.where(local, base_log(np.maximum(c, 0)), 0.0)), tokens.sums(model)]
-            yield pa.record_batch([*map(pa.array, columns), rare],
-                                  names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+            keys = _pair_key(tokens.before, tokens.hashes)
+            word, pair = _places(tokens.hashes, words_), _places(keys, pairs_)  # -1 is the last: an unknown word, no gain
+            c = often_[word]
+            base = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
+            columns = [batch.column(0), np.diff(tokens.bounds), tokens.sums((c > 0).astype(np.int64)), tokens.sums(base),
+                       tokens.sums(values_[word] + gains_[pair])]
+            yield pa.record_batch([*map(pa.array, columns), tokens.lists(tokens.hashes, (word < 0) & (not all_local[0])),
+                                   tokens.lists(keys, (pair < 0) & (not all_local[1]))],
+                                  names=["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "pairs"])
 
     scored = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<long>, pairs array<long>")
     scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    # the words that no task had at hand; each is rare, so no key is hot
-    looked_up = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
-                 .agg(F.count("*").alias("hits"), F.sum(F.log10(F.col("c") + 0.5)).alias("base"),
-                      F.sum(F.log10(F.col("c") - DISCOUNT + new_table)).alias("model")))
-    hits, rare = F.coalesce("hits", F.lit(0)), F.size("rare")
-    base = F.coalesce("base", F.lit(0.0)) + (rare - hits) * float(np.log10(0.5)) - rare * float(np.log10(n + 0.5 * (v + 1)))
-    model = (F.coalesce("model", F.lit(0.0)) + (rare - hits) * float(np.log10(new_table))
-             - rare * float(np.log10(STRENGTH + rare_tokens)))
-    return (scored.join(looked_up, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + hits).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + base).alias("base_score"), (F.col("score") + model).alias("score")))
+    # what no task had at hand counted as unknown so far; each is rare, so no key is hot
+    more_words = scored.select("row", F.explode("words").alias("word")).join(words, "word").select(
+        "row", F.lit(1).alias("hits"), F.log10((F.col("c") + 0.5) / 0.5).alias("base"), (F.col("value") - unknown).alias("model"))
+    more_pairs = scored.select("row", F.explode("pairs").alias("pair")).join(gains.select("pair", "gain"), "pair").select(
+        "row", F.lit(0).alias("hits"), F.lit(0.0).alias("base"), F.col("gain").alias("model"))
+    more = more_words.unionByName(more_pairs).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("hits", "base", "model")])
+
+    def added(column: str, extra: str) -> Column:
+        return (F.col(column) + F.coalesce(extra, F.lit(0))).alias(column)
+
+    return scored.join(more, "row", "left").select("doc_id", "n_tokens", added("n_known", "hits"), F.lit(n).cast("long").alias("train_tokens"),
+                                                   added("base_score", "base"), added("score", "model"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

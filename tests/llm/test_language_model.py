@@ -29,6 +29,24 @@ def test_tables_follow_the_seating_weights():
     assert abs((tables == 2).mean() - fresh / (fresh + 1 - lm.DISCOUNT)) < 0.01
 
 
+def test_the_order_of_rare_words_counts(spark, monkeypatch):
+    """Each of 3,000 equally frequent words has one successor; texts made up for the test follow that order or reverse it."""
+    def text(start, step):
+        return " ".join(f"w{(start + step * i) % 3000}" for i in range(30))
+
+    texts = [text(s, 1) for s in range(0, 3000, 10)] + [text(5, 1), text(34, -1)]
+    docs = documents(spark, texts)
+
+    def scores():
+        return {r["doc_id"]: r["score"] for r in lm.score_texts(docs, docs.where("doc_id < 300")).collect()}
+
+    found = scores()
+    assert found[300] > found[301] + 30
+    monkeypatch.setattr(lm, "LOCAL_WORDS", 100)
+    monkeypatch.setattr(lm, "LOCAL_PAIRS", 100)
+    assert all(abs(s - found[i]) < 1e-6 for i, s in scores().items())  # looked up or at hand, it's the same
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(lm, "LOCAL_WORDS", 1500)  # so that some words have to be looked up
     rng = random.Random(6)
