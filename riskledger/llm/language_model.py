@@ -273,8 +273,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def added(column: str, extra: str) -> Column:
         return (F.col(column) + F.coalesce(extra, F.lit(0))).alias(column)
 
-    return scored.join(more, "row", "left").select("doc_id", "n_tokens", added("n_known", "hits"), F.lit(n).cast("long").alias("train_tokens"),
-                                                   added("base_score", "base"), added("score", "model"))
+    return (scored.join(more, "row", "left")
+            .select("doc_id", "n_tokens", added("n_known", "hits"), F.lit(n).cast("long").alias("train_tokens"),
+                    added("base_score", "base"), added("score", "model")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
