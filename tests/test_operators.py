@@ -124,3 +124,18 @@ def test_attributions_are_shapley_values_and_take_large_trees():
     phi = AT.tree_shap(large, x, 32)
     assert process_time() - start < 20
     assert np.allclose(phi.sum(1), AT.forest_value(large, x) - AT.expected_value(large), atol=1e-12)
+
+
+def test_rows_are_hashed_once_for_the_isolation_trees(spark):
+    from riskledger.operators.iforest import sample_trees
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.createDataFrame(spark.sparkContext.range(0, 3_000, numSlices=3).map(lambda i: counted((i, i / 2))), "line_no long, x double")
+    sampled = sample_trees(rows, "line_no", 5, 100, seed=1, n=3_000)
+    assert {r["tree"]: r["count"] for r in sampled.groupBy("tree").count().collect()} == dict.fromkeys(range(5), 100)
+    assert read.value == 3_000
